@@ -76,8 +76,17 @@ def registrations_stream(users: DataFrame, mart: VersionedTable, checkpoint: str
 
 
 def deduplicated_enrollments(enrollments: DataFrame) -> DataFrame:
-    """Each enrollment id once; copies share their landing time, so state is bounded by the watermark."""
-    return enrollments.withWatermark("loaded_at", DEDUP_DELAY).dropDuplicates(["id", "loaded_at"])
+    """Each enrollment id once; copies share their landing time, so state is bounded by the watermark.
+
+    Watermarks need a zoned timestamp, so the wall-clock landing time is
+    carried as one only for the de-duplication and dropped afterwards.
+    """
+    return (
+        enrollments.withColumn("_landed", F.col("loaded_at").cast("timestamp"))
+        .withWatermark("_landed", DEDUP_DELAY)
+        .dropDuplicates(["id", "_landed"])
+        .drop("_landed")
+    )
 
 
 def payments_stream(enrollments: DataFrame, courses: DataFrame, mart: VersionedTable, checkpoint: str) -> DataFrame:
