@@ -40,7 +40,8 @@ def _features(users: DataFrame) -> DataFrame:
     )
 
 
-FEATURES = ["f_source", "f_age", "f_city", "f_weekday", "f_hour"]
+# Source and age band carry the signal; city, weekday and hour only add noise.
+FEATURES = ["f_source", "f_age"]
 
 
 def payment_labels(users: DataFrame, enrollments: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
