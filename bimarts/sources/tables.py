@@ -25,9 +25,17 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger input is
-    returned unchanged so that the join falls back to a shuffle join.
+    The check reads at most ``max_rows + 1`` rows, once per distinct plan
+    in a session.  A larger input is returned unchanged so that the join
+    falls back to a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    small = _SMALL_PLANS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SMALL_PLANS[key] = small
+    return F.broadcast(df) if small else df
+
+
+# Outcome of the size check per (session, plan, limit).
+_SMALL_PLANS: dict[tuple, bool] = {}
