@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bimarts.functions import age_group, minutes_between, status_is, week_start
 from bimarts.operators.payments import distinct_enrollments, paid_enrollments
 from bimarts.operators.registration import with_source_name
+from bimarts.operators.skew import salted_join
 
 # Relative standard error of the distinct-count sketch: 1%, so the 5%
 # tolerance of the dashboards is five standard errors.
@@ -19,13 +20,14 @@ QUANTILE_ACCURACY = 10_000
 def time_to_first_payment(users: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Per paying user: registration, first payment at or after it, and whole minutes between.
 
-    Payments before registration are ignored.  The join is per payment; a
-    user with very many payments is split across tasks by adaptive skew-join
-    handling, and the minimum is partially aggregated before the shuffle.
+    Payments before registration are ignored, so the earliest payment of a
+    user depends on the registration time and the join is per payment.  A
+    user with a large share of payments is spread over salted tasks, and the
+    minimum is partially aggregated before the shuffle on user.
     """
-    paid = paid_enrollments(enrollments).where(F.col("enrolled_at").isNotNull()).select("user_id", "enrolled_at")
+    paid = paid_enrollments(enrollments).where(F.col("enrolled_at").isNotNull()).select("id", "user_id", "enrolled_at")
     regs = users.where(F.col("registered_at").isNotNull()).select(F.col("id").alias("_uid"), "registered_at")
-    joined = paid.join(regs, paid["user_id"] == regs["_uid"], "inner").where(
+    joined = salted_join(paid, regs, "user_id", "_uid", "inner").where(
         F.col("enrolled_at") >= F.col("registered_at")
     )
     first = joined.groupBy("user_id", "registered_at").agg(F.min("enrolled_at").alias("first_paid_at"))

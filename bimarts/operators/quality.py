@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bimarts.functions import day_of, end_of_day, minutes_between
 from bimarts.operators.payments import distinct_enrollments
+from bimarts.operators.skew import salted_join
 from bimarts.sources.tables import broadcast_if_small
 
 CANONICAL_STATUSES = ["paid", "free_trial", "unpaid"]
@@ -23,7 +24,7 @@ def orphan_enrollments(enrollments: DataFrame, users: DataFrame) -> DataFrame:
         enrollments.where(F.col("user_id").isNotNull()), ["id", "user_id", "course_id", "enrolled_at", "payment_status"]
     )
     ids = users.select(F.col("id").alias("_uid"))
-    return distinct.join(ids, distinct["user_id"] == ids["_uid"], "left_anti")
+    return salted_join(distinct, ids, "user_id", "_uid", "left_anti")
 
 
 def unknown_source_users(users: DataFrame, sources: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def enrollments_before_registration(enrollments: DataFrame, users: DataFrame) ->
         ["id", "user_id", "enrolled_at"],
     )
     regs = users.where(F.col("registered_at").isNotNull()).select(F.col("id").alias("_uid"), "registered_at")
-    joined = distinct.join(regs, distinct["user_id"] == regs["_uid"], "inner")
+    joined = salted_join(distinct, regs, "user_id", "_uid", "inner")
     return joined.where(F.col("enrolled_at") < F.col("registered_at")).select(
         "id",
         "user_id",
@@ -96,19 +97,24 @@ def overnight_guard_blocks(users: DataFrame, enrollments: DataFrame) -> DataFram
     regs = users.where(F.col("registered_at").isNotNull()).select(
         F.col("id").alias("_uid"), day_of("registered_at").alias("reg_day")
     )
-    facts = (
-        enrollments.where(F.col("user_id").isNotNull() & F.col("enrolled_at").isNotNull())
-        .select("id", "user_id", day_of("enrolled_at").alias("date"))
-        .distinct()
+    # Distinct enrollments per (user, day) first: a user with very many
+    # enrollments meets the users table once per day, not once per row.
+    per_user_day = (
+        distinct_enrollments(
+            enrollments.where(F.col("user_id").isNotNull() & F.col("enrolled_at").isNotNull()),
+            ["id", "user_id", "enrolled_at"],
+        )
+        .groupBy("user_id", day_of("enrolled_at").alias("date"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    overnight = facts.join(regs, facts["user_id"] == regs["_uid"], "inner").where(
+    overnight = per_user_day.join(regs, per_user_day["user_id"] == regs["_uid"], "inner").where(
         F.col("date") == F.date_add(F.col("reg_day"), 1)
     )
     registration_days = regs.select(F.col("reg_day").alias("date")).distinct()
     return (
         overnight.join(registration_days, "date", "left_anti")
         .groupBy("date")
-        .agg(F.count_distinct("id").alias("blocking_enrollments"))
+        .agg(F.sum("n").cast("bigint").alias("blocking_enrollments"))
     )
 
 
