@@ -193,6 +193,15 @@ def cumulative_paid_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cohort_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention_ops.cohort_revenue_curve(
+        _t(spark, data_dir, "users"),
+        _t(spark, data_dir, "enrollments"),
+        _t(spark, data_dir, "courses"),
+        _t(spark, data_dir, "calendar"),
+    )
+
+
 # --- paying users -----------------------------------------------------------------------------
 
 
