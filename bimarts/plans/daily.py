@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from bimarts import schemas
+from bimarts.operators import loads
 from bimarts.plans import ingest, marts
 from bimarts.sources.store import Store
 
@@ -41,12 +42,13 @@ def mart_tables(store: Store) -> dict:
     }
 
 
-def daily_refresh(store: Store, day: dt.date, as_of: dt.date, force: bool = False) -> DataFrame:
-    """Run the whole daily chain for batch day ``day`` with run date ``as_of``.
+def daily_refresh(store: Store, day: dt.date, as_of: dt.date | None = None, force: bool = False) -> DataFrame:
+    """Run the whole daily chain for batch day ``day`` with run date ``as_of`` (default: today).
 
     Returns one row per step with the rows of the table it left behind.
     """
     spark = store.spark
+    as_of = loads.as_of_spark(spark, as_of)
     incoming_users = store.dim("incoming_users")
     incoming_enrollments = store.dim("incoming_enrollments")
     courses, sources, calendar = store.dim("courses"), store.dim("sources"), store.dim("calendar")

@@ -28,7 +28,6 @@ from bimarts.sources.tables import read_table
 # Parameters of the daily deployment.
 INGEST_DAY = dt.date(2025, 12, 26)
 FEED_DAYS = [dt.date(2025, 12, 25) + dt.timedelta(days=i) for i in range(7)]
-RUN_DATE = dt.date(2025, 12, 24)
 CATCH_UP_DAYS = [dt.date(2025, 6, 1) + dt.timedelta(days=i) for i in range(30)]
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bimarts import schemas
 from bimarts.operators import loads, quality
 from bimarts.sources.store import AppendLog, VersionedTable
 
@@ -42,5 +41,3 @@ def incoming_users_stream(
     query.awaitTermination()
     return appended.read().drop("batch")
 
-
-APPENDED_USERS_SCHEMA = schemas.INCOMING_USERS

@@ -120,15 +120,6 @@ def enrollments_dedup_stream(enrollments: DataFrame, output: str, checkpoint: st
 
 # --- funnel counts with per-user state ---------------------------------------------------------
 
-_EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("is_user", T.BooleanType()),
-        T.StructField("source_id", T.IntegerType()),
-        T.StructField("is_trial", T.BooleanType()),
-        T.StructField("is_paid", T.BooleanType()),
-    ]
-)
 _STATE_SCHEMA = T.StructType(
     [
         T.StructField("registered", T.BooleanType()),
