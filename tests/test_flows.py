@@ -241,3 +241,24 @@ def test_daily_chain_runs_in_order_and_rerun_changes_nothing(spark, store):
     second = {r.step: r.row_count for r in daily.daily_refresh(store, D(2025, 4, 10), D(2025, 4, 10)).collect()}
     assert second["ingest"] == 0
     assert {k: v for k, v in second.items() if k != "ingest"} == {k: v for k, v in first.items() if k != "ingest"}
+
+
+def test_daily_chain_over_all_feed_days_equals_full_rebuild(spark, store):
+    """With no late rows, day-by-day loads give the same marts as one rebuild from the final raw tables."""
+    for day in (D(2025, 4, 10), D(2025, 4, 11)):
+        daily.daily_refresh(store, day, day)
+    users, enrollments = store.raw("users"), store.raw("enrollments")
+    tables = daily.mart_tables(store)
+    registration = tables[daily.REGISTRATION][0].read()
+    assert sorted(map(tuple, registration.collect())) == sorted(
+        map(tuple, registration_ops.registration_daily(users).collect())
+    )
+    from bimarts.operators import funnel as funnel_ops
+    from bimarts.operators import retention as retention_ops
+
+    funnel = tables[daily.FUNNEL][0].read()
+    want = funnel_ops.funnel(users, enrollments, store.dim("sources"))
+    assert sorted(map(str, funnel.collect())) == sorted(map(str, want.collect()))
+    retention = tables[daily.RETENTION][0].read()
+    want = retention_ops.retention_matrix(users, enrollments, store.dim("calendar"))
+    assert sorted(map(str, retention.collect())) == sorted(map(str, want.collect()))
