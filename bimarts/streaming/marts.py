@@ -139,6 +139,44 @@ _DELTA_SCHEMA = T.StructType(
 )
 
 
+_EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("is_user", T.BooleanType()),
+        T.StructField("source_id", T.IntegerType()),
+        T.StructField("is_trial", T.BooleanType()),
+        T.StructField("is_paid", T.BooleanType()),
+    ]
+)
+
+
+def _combine_events(batches):
+    """Fold each Arrow batch's events to one row per user before the shuffle.
+
+    A stateless map-side combine: a user with a large share of the events
+    reaches the stateful step as one row per batch instead of one per event.
+    """
+    for pdf in batches:
+        flags = pdf.assign(
+            is_user=pdf["is_user"].fillna(False).astype(bool),
+            is_trial=pdf["is_trial"].fillna(False).astype(bool),
+            is_paid=pdf["is_paid"].fillna(False).astype(bool),
+        )
+        flags = flags.assign(source_id=flags["source_id"].where(flags["is_user"]))
+        out = (
+            flags.groupby("user_id", sort=False)
+            .agg(
+                is_user=("is_user", "any"),
+                source_id=("source_id", "last"),
+                is_trial=("is_trial", "any"),
+                is_paid=("is_paid", "any"),
+            )
+            .reset_index()
+        )
+        out["source_id"] = out["source_id"].astype("Int32")
+        yield out[[f.name for f in _EVENT_SCHEMA.fields]]
+
+
 def _contribution(registered: bool, source_id, trial: bool, paid: bool, sign: int) -> dict:
     return {
         "source_id": source_id,
@@ -183,9 +221,10 @@ def funnel_counts_stream(
 ) -> DataFrame:
     """Funnel counts per source name, updated as users and enrollments stream in.
 
-    Per-user stage flags (registered, source, trial, paid) are kept in the
-    state store keyed by user id, so an enrollment counts whether it arrives
-    before or after its user.  Each micro-batch emits count changes, which
+    Events are first folded per user within each batch (a map-side combine),
+    then per-user stage flags (registered, source, trial, paid) are kept in
+    the state store keyed by user id, so an enrollment counts whether it
+    arrives before or after its user.  Each micro-batch emits count changes, which
     are summed per source name and added to the stored counts; the batch id
     stored with the counts makes a replayed batch a no-op.
     """
@@ -204,7 +243,7 @@ def funnel_counts_stream(
             status_is("payment_status", "paid").alias("is_paid"),
         )
     )
-    deltas = events.groupBy("user_id").applyInPandasWithState(
+    deltas = events.mapInPandas(_combine_events, _EVENT_SCHEMA).groupBy("user_id").applyInPandasWithState(
         _user_stage_update, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     names = sources.select(F.col("id").alias("_sid"), "source")
