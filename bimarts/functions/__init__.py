@@ -11,6 +11,7 @@ from bimarts.functions.columns import (
     month_start,
     ntz,
     rolling_window_start,
+    status_filter,
     status_is,
     week_offset,
     week_start,
@@ -27,6 +28,7 @@ __all__ = [
     "month_start",
     "ntz",
     "rolling_window_start",
+    "status_filter",
     "status_is",
     "week_offset",
     "week_start",

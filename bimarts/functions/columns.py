@@ -94,6 +94,15 @@ def ntz(value: dt.datetime | dt.date | str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def status_filter(status: Column | str, value: str) -> Column:
+    """Exact, case- and space-sensitive status predicate for ``where``.
+
+    A plain equality, so the Parquet scan receives it as a pushed filter;
+    NULL statuses are dropped by ``where`` as non-matching.
+    """
+    return _col(status) == F.lit(value)
+
+
 def status_is(status: Column | str, value: str) -> Column:
-    """Exact, case- and space-sensitive status match that is never NULL."""
+    """Exact, case- and space-sensitive status match that is never NULL (for values, not filters)."""
     return F.coalesce(_col(status) == F.lit(value), F.lit(False))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bimarts.functions import age_group, minutes_between, status_is, week_start
+from bimarts.functions import age_group, minutes_between, status_filter, status_is, week_start
 from bimarts.operators.payments import distinct_enrollments, paid_enrollments
 from bimarts.operators.registration import with_source_name
 from bimarts.operators.skew import salted_join
@@ -131,7 +131,7 @@ def approx_distinct_payers_by_source(users: DataFrame, enrollments: DataFrame, s
 def approx_weekly_active_payers(enrollments: DataFrame) -> DataFrame:
     """Estimated distinct paying users per Monday-starting week (sketch, no de-duplication shuffle)."""
     paid = enrollments.where(
-        status_is("payment_status", "paid") & F.col("enrolled_at").isNotNull() & F.col("user_id").isNotNull()
+        status_filter("payment_status", "paid") & F.col("enrolled_at").isNotNull() & F.col("user_id").isNotNull()
     )
     return paid.groupBy(week_start("enrolled_at").alias("week_start")).agg(
         F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("est_payers")

@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bimarts.functions import day_of, month_start, status_is, week_start
+from bimarts.functions import day_of, month_start, status_filter, week_start
+from bimarts.operators.registration import with_source_name
 from bimarts.sources.tables import broadcast_if_small
 
 PAID = "paid"
@@ -33,7 +34,7 @@ def paid_enrollments(enrollments: DataFrame) -> DataFrame:
     are shuffled on id.
     """
     return distinct_enrollments(
-        enrollments.where(status_is("payment_status", PAID)),
+        enrollments.where(status_filter("payment_status", PAID)),
         ["id", "user_id", "course_id", "enrolled_at"],
     )
 
@@ -111,8 +112,6 @@ def revenue_by_source(enrollments: DataFrame, users: DataFrame, sources: DataFra
     collapses a user with very many payments to one row per task before the
     join with users.  Unknown users or sources fall under NULL.
     """
-    from bimarts.operators.registration import with_source_name
-
     per_user = (
         with_price(paid_enrollments(enrollments), courses)
         .groupBy("user_id")

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bimarts import schemas
-from bimarts.functions import day_of, status_is
+from bimarts.functions import day_of, status_filter, status_is
 from bimarts.operators import loads
 from bimarts.operators import registration as registration_ops
 from bimarts.operators.payments import with_price
@@ -92,7 +92,7 @@ def deduplicated_enrollments(enrollments: DataFrame) -> DataFrame:
 def payments_stream(enrollments: DataFrame, courses: DataFrame, mart: VersionedTable, checkpoint: str) -> DataFrame:
     """Daily payments and revenue per course from an enrollments stream (no calendar filling)."""
     paid = deduplicated_enrollments(enrollments).where(
-        status_is("payment_status", "paid") & within_lateness("enrolled_at")
+        status_filter("payment_status", "paid") & within_lateness("enrolled_at")
     )
     daily = (
         with_price(paid.select("id", "course_id", "enrolled_at"), courses)

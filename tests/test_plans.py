@@ -74,3 +74,8 @@ def test_dimensions_are_broadcast(spark, folder):
 def test_funnel_stages_take_one_shuffle_on_user(spark, folder):
     text = plan_text(jobs.funnel_user_stages(spark, folder))
     assert text.count("Exchange hashpartitioning") == 0 or "hashpartitioning(user_id" in text
+
+
+def test_status_filter_reaches_the_scan(spark, folder):
+    for job in (jobs.payments_daily, jobs.retention_matrix, jobs.weekly_active_payers):
+        assert "EqualTo(payment_status,paid)" in plan_text(job(spark, folder))
