@@ -48,10 +48,19 @@ def within_lateness(event_ts: str, landed_ts: str = "loaded_at", days: int = LAT
 
 
 def _merge_into(mart: VersionedTable, keys: list[str]):
+    """A micro-batch handler that upserts the changed cells into ``mart``.
+
+    The batch is persisted while it is used twice (emptiness check and
+    merge), so the streaming plan above it runs once per micro-batch.
+    """
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        mart.write(loads.upsert(mart.read(), batch, keys))
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                mart.write(loads.upsert(mart.read(), batch, keys))
+        finally:
+            batch.unpersist()
 
     return merge
 
