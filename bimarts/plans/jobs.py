@@ -312,9 +312,14 @@ def unloaded_batch_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_incoming_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the quarantined rows to their own table (valid rows stay in the feed) and return them."""
+    """Write the failing delivered rows to the quarantine table and the valid rows apart; return the quarantine."""
     store = _store(spark, data_dir, "validate_incoming_feed")
-    rejected = quality.validate_incoming_feed(_t(spark, data_dir, "incoming_users"), _t(spark, data_dir, "incoming_enrollments"))
+    incoming_users, incoming_enrollments = _t(spark, data_dir, "incoming_users"), _t(spark, data_dir, "incoming_enrollments")
+    store.table("valid_incoming_users", schemas.INCOMING_USERS).write(quality.valid_incoming_users(incoming_users))
+    store.table("valid_incoming_enrollments", schemas.INCOMING_ENROLLMENTS).write(
+        quality.valid_incoming_enrollments(incoming_enrollments)
+    )
+    rejected = quality.validate_incoming_feed(incoming_users, incoming_enrollments)
     return store.table(ingest.QUARANTINE_TABLE, schemas.QUARANTINE).write(rejected)
 
 
