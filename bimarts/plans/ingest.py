@@ -139,3 +139,34 @@ SELECT 'enrollments', id FROM (
     AND NOT EXISTS (SELECT 1 FROM enrollments e WHERE e.id = i.id))
 WHERE (SELECT open FROM guard)
 """
+
+# The day-by-day replay stated without a loop.  Rows appended for a batch day
+# are never dated after that day, so each day's guard depends on the stored
+# tables alone; an id counts on the first loaded day that delivers it validly.
+INGEST_REPLAY_ALL_DAYS_SQL = """
+WITH days AS (SELECT batch_day FROM incoming_users UNION SELECT batch_day FROM incoming_enrollments),
+guard AS (
+  SELECT d.batch_day,
+         NOT EXISTS (SELECT 1 FROM users u WHERE CAST(u.registered_at AS DATE) = d.batch_day)
+         AND NOT EXISTS (SELECT 1 FROM enrollments e WHERE CAST(e.enrolled_at AS DATE) = d.batch_day) AS loaded
+  FROM days d
+),
+new_users AS (
+  SELECT i.id, min(i.batch_day) AS first_day
+  FROM incoming_users i JOIN guard g ON g.batch_day = i.batch_day AND g.loaded
+  WHERE i.registered_at IS NOT NULL AND i.registered_at < i.batch_day + INTERVAL 1 DAY
+    AND NOT EXISTS (SELECT 1 FROM users u WHERE u.id = i.id)
+  GROUP BY i.id
+),
+new_enrollments AS (
+  SELECT i.id, min(i.batch_day) AS first_day
+  FROM incoming_enrollments i JOIN guard g ON g.batch_day = i.batch_day AND g.loaded
+  WHERE i.user_id IS NOT NULL AND i.enrolled_at IS NOT NULL AND i.enrolled_at < i.batch_day + INTERVAL 1 DAY
+    AND NOT EXISTS (SELECT 1 FROM enrollments e WHERE e.id = i.id)
+  GROUP BY i.id
+)
+SELECT g.batch_day, g.loaded,
+       CAST((SELECT count(*) FROM new_users n WHERE n.first_day = g.batch_day) AS BIGINT) AS users_appended,
+       CAST((SELECT count(*) FROM new_enrollments n WHERE n.first_day = g.batch_day) AS BIGINT) AS enrollments_appended
+FROM guard g
+"""
