@@ -11,13 +11,14 @@ The salt is a hash of a fact column (the enrollment id), not a random
 number, so a retried task puts every row in the same bucket again.  The set
 of hot keys is bounded by construction: a key is hot only when it holds at
 least ``hot_share`` of the rows, so there are at most ``1 / hot_share`` of
-them, and they are broadcast.
+them; they are collected as a short list and broadcast.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A key is hot when it holds at least this share of the fact rows.
 HOT_SHARE = 0.01
@@ -26,16 +27,23 @@ SALT_BUCKETS = 32
 
 
 def hot_keys(facts: DataFrame, key: str, hot_share: float = HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``hot_share`` of the rows (at most ``1 / hot_share`` of them)."""
-    total = facts.count()
-    threshold = max(1, int(total * hot_share))
-    return (
-        facts.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("_hot_key"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= threshold)
-        .select("_hot_key")
-    )
+    """Keys holding at least ``hot_share`` of the rows (at most ``1 / hot_share`` of them).
+
+    One aggregate over the key column gives the per-key counts; they are
+    persisted on the executors while their total and the few hot keys are
+    read, so the facts are scanned once.  Only the hot keys (a bounded list)
+    reach the driver.
+    """
+    counts = facts.groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n")).persist()
+    try:
+        total = counts.agg(F.sum("_n")).first()[0] or 0
+        threshold = max(1, int(total * hot_share))
+        limit = int(1 / hot_share) + 1
+        keys = [r[0] for r in counts.where(F.col("_hot_key").isNotNull() & (F.col("_n") >= threshold)).limit(limit).collect()]
+    finally:
+        counts.unpersist()
+    key_type = facts.schema[key].dataType
+    return facts.sparkSession.createDataFrame([(k,) for k in keys], T.StructType([T.StructField("_hot_key", key_type)]))
 
 
 def salted_join(
