@@ -42,8 +42,15 @@ def max_id(table: DataFrame, key: str = "id") -> int:
 
 
 def drop_existing_keys(batch: DataFrame, existing: DataFrame, key: str = "id") -> DataFrame:
-    """Batch rows whose key is not stored yet."""
-    stored = existing.select(F.col(key).alias("_key"))
+    """Batch rows whose key is not stored yet.
+
+    A delivered batch is small next to the stored table, so the batch keys
+    are broadcast (behind a size check) and the stored table is only
+    scanned for those keys, never shuffled; the anti join then runs on the
+    few keys found.
+    """
+    keys = broadcast_if_small(batch.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct(), remember=False)
+    stored = existing.select(F.col(key).alias("_key")).join(keys, "_key", "left_semi")
     return batch.join(stored, batch[key] == stored["_key"], "left_anti")
 
 
@@ -140,7 +147,7 @@ def latest_per_key(rows: DataFrame, key: str, order: str, values: list[str], ear
 def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Insert new keys and overwrite the other columns of existing ones (NULL keys match NULL)."""
     cols = target.columns
-    incoming = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
+    incoming = broadcast_if_small(updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys]), remember=False)
     same = None
     for k in keys:
         cond = target[k].eqNullSafe(incoming[f"_u_{k}"])

@@ -22,13 +22,17 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, remember: bool = True) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, once per distinct plan
-    in a session.  A larger input is returned unchanged so that the join
-    falls back to a shuffle join.
+    The check reads at most ``max_rows + 1`` rows.  With ``remember`` its
+    outcome is kept per distinct plan in a session, which suits dimension
+    tables; inputs that change between runs (delivered batches) pass
+    ``remember=False``.  A larger input is returned unchanged so that the
+    join falls back to a shuffle join.
     """
+    if not remember:
+        return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
     key = (id(df.sparkSession), df.semanticHash(), max_rows)
     small = _SMALL_PLANS.get(key)
     if small is None:

@@ -79,3 +79,8 @@ def test_funnel_stages_take_one_shuffle_on_user(spark, folder):
 def test_status_filter_reaches_the_scan(spark, folder):
     for job in (jobs.payments_daily, jobs.retention_matrix, jobs.weekly_active_payers):
         assert "EqualTo(payment_status,paid)" in plan_text(job(spark, folder))
+
+
+def test_small_batch_does_not_shuffle_the_stored_table(spark, folder):
+    text = plan_text(jobs.new_incoming_users(spark, folder))
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
