@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bimarts.functions import day_of, ntz, rolling_window_start
 from bimarts.operators.quality import valid_incoming_enrollments, valid_incoming_users
+from bimarts.sources.store import reliable_checkpoint
 from bimarts.sources.tables import broadcast_if_small
 
 MARK_FLOOR = dt.date(2000, 1, 1)
@@ -66,7 +67,7 @@ def assign_ids(batch: DataFrame, first_id: int, order_by: list[str], id_column:
     """
     spark = batch.sparkSession
     ordered = batch.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    tagged = ordered.withColumn("_pos", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = reliable_checkpoint(ordered.withColumn("_pos", F.monotonically_increasing_id()))
     # monotonically_increasing_id puts the partition index in the upper bits
     # and the position within the partition in the lower 33 bits.
     tagged = tagged.withColumn("_part", F.shiftright("_pos", 33)).withColumn(

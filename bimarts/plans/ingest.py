@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from bimarts import schemas
 from bimarts.operators import loads, quality
-from bimarts.sources.store import Store
+from bimarts.sources.store import Store, reliable_checkpoint
 
 AUDIT_TABLE = "raw_table_row_counts"
 QUARANTINE_TABLE = "quarantine"
@@ -48,7 +48,7 @@ def append_new_users(store: Store, users_batch: DataFrame, day: dt.date) -> None
     valid = quality.valid_incoming_users(users_batch).select("id", *loads.USER_VALUES).distinct()
     fresh = loads.drop_existing_keys(valid, store.raw("users").select("id"))
     landed = fresh.select(*[F.col(c) for c in fresh.columns], F.localtimestamp().alias("loaded_at"))
-    store.appended("users").append(landed.checkpoint(eager=True), _batch_label(day))
+    store.appended("users").append(reliable_checkpoint(landed), _batch_label(day))
 
 
 def append_new_enrollments(store: Store, enrollments_batch: DataFrame, day: dt.date) -> None:
@@ -56,7 +56,7 @@ def append_new_enrollments(store: Store, enrollments_batch: DataFrame, day: dt.d
     valid = quality.valid_incoming_enrollments(enrollments_batch).select("id", *loads.ENROLLMENT_VALUES).distinct()
     fresh = loads.drop_existing_keys(valid, store.raw("enrollments").select("id"))
     landed = fresh.select(*[F.col(c) for c in fresh.columns], F.localtimestamp().alias("loaded_at"))
-    store.appended("enrollments").append(landed.checkpoint(eager=True), _batch_label(day))
+    store.appended("enrollments").append(reliable_checkpoint(landed), _batch_label(day))
 
 
 def refresh_audit(store: Store) -> DataFrame:

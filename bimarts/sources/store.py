@@ -55,6 +55,17 @@ def scratch_root(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    A lost executor then costs a re-read of the checkpoint, not a recompute;
+    values that must not change on a retry (range boundaries, positions,
+    the rows of a batch about to be appended) stay fixed.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder under the scratch root for one run."""
     return f"{scratch_root(spark)}/bimarts/{label}-{uuid.uuid4().hex[:12]}"

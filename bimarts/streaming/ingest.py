@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bimarts.operators import loads, quality
-from bimarts.sources.store import AppendLog, VersionedTable
+from bimarts.sources.store import AppendLog, VersionedTable, reliable_checkpoint
 
 
 def incoming_users_stream(
@@ -30,7 +30,7 @@ def incoming_users_stream(
         earliest = loads.latest_per_key(valid, "id", "batch_day", ["batch_day", *loads.USER_VALUES], earliest=True)
         known = stored_users.select("id").unionByName(appended.read().select("id"))
         fresh = loads.drop_existing_keys(earliest, known)
-        appended.append(fresh.checkpoint(eager=True), f"stream-{batch_id:08d}")
+        appended.append(reliable_checkpoint(fresh), f"stream-{batch_id:08d}")
 
     query = (
         incoming.writeStream.option("checkpointLocation", checkpoint)
