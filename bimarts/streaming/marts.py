@@ -9,7 +9,10 @@ upserts of the changed cells, which are idempotent when a batch is replayed.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -252,6 +255,9 @@ def funnel_counts_stream(
             status_is("payment_status", "paid").alias("is_paid"),
         )
     )
+    # The per-batch fold and the state update run in Python workers; ship
+    # them by value so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     deltas = events.mapInPandas(_combine_events, _EVENT_SCHEMA).groupBy("user_id").applyInPandasWithState(
         _user_stage_update, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
