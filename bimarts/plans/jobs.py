@@ -43,14 +43,17 @@ def _store(spark: SparkSession, data_dir: str, label: str) -> Store:
 
 
 def age_group_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored user with the age band of the registration mart."""
     return registration_ops.age_group_bands(_t(spark, data_dir, "users"))
 
 
 def registration_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per registration day, city, source id and age band."""
     return registration_ops.registration_daily(_t(spark, data_dir, "users"))
 
 
 def registrations_weekly_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly registrations per exact source name."""
     return registration_ops.registrations_weekly_by_source(_t(spark, data_dir, "users"), _t(spark, data_dir, "sources"))
 
 
@@ -58,16 +61,19 @@ def registrations_weekly_by_source(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def payments_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid enrollments and list-price revenue per calendar day and course, empty days filled."""
     return payment_ops.payments_daily(
         _t(spark, data_dir, "enrollments"), _t(spark, data_dir, "courses"), _t(spark, data_dir, "calendar")
     )
 
 
 def revenue_monthly_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly payments and list-price revenue per course."""
     return payment_ops.revenue_monthly_by_course(_t(spark, data_dir, "enrollments"), _t(spark, data_dir, "courses"))
 
 
 def revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payers, payments and revenue per source name of the paying user."""
     return payment_ops.revenue_by_source(
         _t(spark, data_dir, "enrollments"),
         _t(spark, data_dir, "users"),
@@ -77,18 +83,22 @@ def revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per calendar day with its running total."""
     return payment_ops.daily_revenue_running_total(payments_daily(spark, data_dir))
 
 
 def top_courses_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three highest-revenue courses of each month."""
     return payment_ops.top_courses_by_month(revenue_monthly_by_course(spark, data_dir))
 
 
 def weekly_active_payers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct paying users and payments per Monday-starting week."""
     return payment_ops.weekly_active_payers(_t(spark, data_dir, "enrollments"))
 
 
 def unpriced_paid_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid enrollments of courses without a price."""
     return payment_ops.unpriced_paid_enrollments(_t(spark, data_dir, "enrollments"), _t(spark, data_dir, "courses"))
 
 
@@ -96,40 +106,48 @@ def unpriced_paid_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funnel_user_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per enrolling user: ever trial, ever paid, both."""
     return funnel_ops.funnel_user_stages(_t(spark, data_dir, "enrollments"))
 
 
 def funnel_counts_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered, trial, trial-and-paid and paid users per source name."""
     return funnel_ops.funnel_counts_by_source(
         _t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"), _t(spark, data_dir, "sources")
     )
 
 
 def funnel_counts_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four funnel counts over everyone, always one row."""
     return funnel_ops.funnel_counts_overall(_t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"))
 
 
 def funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-step funnel with two exact rates per source name and overall."""
     return funnel_ops.funnel(
         _t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"), _t(spark, data_dir, "sources")
     )
 
 
 def funnel_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four-step funnel with rates per city."""
     return funnel_ops.funnel_by_city(_t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"))
 
 
 def funnel_by_registration_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel counts per registration month."""
     return funnel_ops.funnel_by_registration_month(_t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"))
 
 
 def trial_then_paid_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid-after-trial users next to the order-blind count per source."""
     return funnel_ops.trial_then_paid_by_source(
         _t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"), _t(spark, data_dir, "sources")
     )
 
 
 def user_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the exact three-place share of paid enrollments."""
     return funnel_ops.user_conversion_rates(_t(spark, data_dir, "enrollments"))
 
 
@@ -137,26 +155,32 @@ def user_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monday weeks of the calendar from the cohort start."""
     return retention_ops.calendar_weeks(_t(spark, data_dir, "calendar"))
 
 
 def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per registration week."""
     return retention_ops.cohort_sizes(_t(spark, data_dir, "users"))
 
 
 def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each paid enrollment with cohort week, activity week and offset."""
     return retention_ops.cohort_activity(_t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"))
 
 
 def retention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct paying users per cohort week and offset 0 to 5."""
     return retention_ops.retention_counts(_t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"))
 
 
 def retention_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort weeks and offsets whose activity week is a calendar week."""
     return retention_ops.retention_grid(retention_ops.calendar_weeks(_t(spark, data_dir, "calendar")))
 
 
 def retention_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact retention rate per grid cell."""
     users, enrollments = _t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments")
     return retention_ops.retention_rates(
         retention_grid(spark, data_dir),
@@ -166,18 +190,21 @@ def retention_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cohort retention matrix of paid activity, weeks 0 to 5."""
     return retention_ops.retention_matrix(
         _t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"), _t(spark, data_dir, "calendar")
     )
 
 
 def retention_matrix_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matrix crediting payments by enrollment id, as the original query does."""
     return retention_ops.retention_matrix_as_written(
         _t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"), _t(spark, data_dir, "calendar")
     )
 
 
 def retention_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly paid retention per source name in long form."""
     return retention_ops.retention_by_source(
         _t(spark, data_dir, "users"),
         _t(spark, data_dir, "enrollments"),
@@ -187,12 +214,16 @@ def retention_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cumulative_paid_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each cohort that has paid by each week offset."""
     return retention_ops.cumulative_paid_retention(
         _t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"), _t(spark, data_dir, "calendar")
     )
 
 
 def cohort_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative list-price revenue of each weekly cohort by week offset 0 to 5, and per registered user
+    (a lifetime-value curve).
+    """
     return retention_ops.cohort_revenue_curve(
         _t(spark, data_dir, "users"),
         _t(spark, data_dir, "enrollments"),
@@ -205,40 +236,48 @@ def cohort_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_to_first_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes from registration to the first payment per paying user."""
     return payers.time_to_first_payment(_t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"))
 
 
 def payment_latency_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact lower median of minutes to first payment per source."""
     return payers.payment_latency_by_source(
         _t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"), _t(spark, data_dir, "sources")
     )
 
 
 def course_mix_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrolled users and paid enrollments per age band and course."""
     return payers.course_mix_by_age_group(_t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"))
 
 
 def repeat_course_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who paid for the same course more than once."""
     return payers.repeat_course_purchases(_t(spark, data_dir, "enrollments"))
 
 
 def approx_distinct_payers_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of paying users per source."""
     return payers.approx_distinct_payers_by_source(
         _t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"), _t(spark, data_dir, "sources")
     )
 
 
 def approx_weekly_active_payers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of paying users per week."""
     return payers.approx_weekly_active_payers(_t(spark, data_dir, "enrollments"))
 
 
 def approx_payment_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch percentiles of minutes to first payment per source."""
     return payers.approx_payment_latency_quantiles(
         _t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"), _t(spark, data_dir, "sources")
     )
 
 
 def payment_propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed log-odds score of paying within 28 days, learned from earlier users."""
     return propensity.payment_propensity_scores(_t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"))
 
 
@@ -246,30 +285,37 @@ def payment_propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollments whose user id matches no stored user."""
     return quality.orphan_enrollments(_t(spark, data_dir, "enrollments"), _t(spark, data_dir, "users"))
 
 
 def unknown_source_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per source id that has no source row."""
     return quality.unknown_source_users(_t(spark, data_dir, "users"), _t(spark, data_dir, "sources"))
 
 
 def payment_status_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored status spelling with counts and a canonical flag."""
     return quality.payment_status_profile(_t(spark, data_dir, "enrollments"))
 
 
 def repeated_enrollment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollment ids stored more than once."""
     return quality.repeated_enrollment_rows(_t(spark, data_dir, "enrollments"))
 
 
 def enrollments_before_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollments dated before their user's registration."""
     return quality.enrollments_before_registration(_t(spark, data_dir, "enrollments"), _t(spark, data_dir, "users"))
 
 
 def late_loaded_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registration day, users that landed late."""
     return quality.late_loaded_registrations(_t(spark, data_dir, "users"))
 
 
 def overnight_guard_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose ingest guard is tripped only by past-midnight enrollments."""
     return quality.overnight_guard_blocks(_t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"))
 
 
@@ -277,32 +323,39 @@ def overnight_guard_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def max_stored_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest stored user and enrollment ids."""
     return loads.max_stored_ids(_t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"))
 
 
 def assign_ids_to_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive new ids for valid new delivered users."""
     return loads.assign_ids_to_new_users(_t(spark, data_dir, "users"), _t(spark, data_dir, "incoming_users"))
 
 
 def eligible_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, catalogue courses not taken before registering."""
     return loads.eligible_courses(
         _t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"), _t(spark, data_dir, "courses")
     )
 
 
 def rolling_window_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start of the three-month publication window per run date."""
     return loads.rolling_window_starts(_t(spark, data_dir, "calendar"))
 
 
 def new_incoming_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered user rows whose id is not stored."""
     return loads.new_incoming(_t(spark, data_dir, "incoming_users"), _t(spark, data_dir, "users"))
 
 
 def new_incoming_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered enrollment rows whose id is not stored."""
     return loads.new_incoming(_t(spark, data_dir, "incoming_enrollments"), _t(spark, data_dir, "enrollments"))
 
 
 def unloaded_batch_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered batch day, whether the stored tables have no row on it."""
     return loads.unloaded_batch_days(
         _t(spark, data_dir, "incoming_users"),
         _t(spark, data_dir, "incoming_enrollments"),
@@ -329,12 +382,14 @@ def raw_row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_users_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored users merged with the latest valid delivered rows."""
     store = _store(spark, data_dir, "upsert_users_from_feed")
     merged = loads.upsert_users_from_feed(_t(spark, data_dir, "users"), _t(spark, data_dir, "incoming_users"))
     return store.table("users", schemas.USER_VALUES).write(merged)
 
 
 def upsert_enrollments_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored enrollments merged with the latest valid delivered rows."""
     store = _store(spark, data_dir, "upsert_enrollments_from_feed")
     merged = loads.upsert_enrollments_from_feed(
         _t(spark, data_dir, "enrollments"), _t(spark, data_dir, "incoming_enrollments")
@@ -346,11 +401,13 @@ def upsert_enrollments_from_feed(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def ingest_incoming_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guarded ingest of one delivered batch day."""
     store = _store(spark, data_dir, "ingest_incoming_day")
     return ingest.ingest_day(store, store.dim("incoming_users"), store.dim("incoming_enrollments"), INGEST_DAY)
 
 
 def ingest_replay_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest of every feed day in order against the growing tables."""
     store = _store(spark, data_dir, "ingest_replay_all_days")
     return ingest.ingest_days(store, store.dim("incoming_users"), store.dim("incoming_enrollments"), FEED_DAYS)
 
@@ -359,11 +416,13 @@ def ingest_replay_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registration_mart_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh of the registration mart."""
     store = _store(spark, data_dir, "registration_mart_rebuild")
     return marts.registration_rebuild(daily.mart_tables(store)[daily.REGISTRATION][0], _t(spark, data_dir, "users"))
 
 
 def funnel_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly full rebuild of the funnel mart."""
     store = _store(spark, data_dir, "funnel_mart_refresh")
     return marts.funnel_refresh(
         daily.mart_tables(store)[daily.FUNNEL][0],
@@ -374,6 +433,7 @@ def funnel_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly full rebuild of the retention mart."""
     store = _store(spark, data_dir, "retention_mart_refresh")
     return marts.retention_refresh(
         daily.mart_tables(store)[daily.RETENTION][0],
@@ -384,6 +444,7 @@ def retention_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_funnel_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full serving copy of the funnel, NULL rates kept."""
     store = _store(spark, data_dir, "publish_funnel_copy")
     mart, serving = daily.mart_tables(store)[daily.FUNNEL]
     built = marts.funnel_refresh(
@@ -393,6 +454,7 @@ def publish_funnel_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_retention_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full serving copy of the retention matrix as floats, NULL cells as 0.0."""
     store = _store(spark, data_dir, "publish_retention_copy")
     mart, serving = daily.mart_tables(store)[daily.RETENTION]
     built = marts.retention_refresh(
@@ -402,11 +464,13 @@ def publish_retention_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marts_catch_up_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay of the incremental registration load for each day of June 2025, seeing only landed rows."""
     store = _store(spark, data_dir, "marts_catch_up_replay")
     mart = daily.mart_tables(store)[daily.REGISTRATION][0]
     return marts.catch_up_registration(mart, _t(spark, data_dir, "users"), CATCH_UP_DAYS)
 
 
 def daily_refresh_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, mart loads and publication of one day in dependency order."""
     store = _store(spark, data_dir, "daily_refresh_chain")
     return daily.daily_refresh(store, INGEST_DAY, INGEST_DAY)
