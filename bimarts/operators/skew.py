@@ -16,6 +16,8 @@ them; they are collected as a short list and broadcast.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,7 +39,9 @@ def hot_keys(facts: DataFrame, key: str, hot_share: float = HOT_SHARE) -> DataFr
     counts = facts.groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n")).persist()
     try:
         total = counts.agg(F.sum("_n")).first()[0] or 0
-        threshold = max(1, int(total * hot_share))
+        # With the threshold at or above total * hot_share, at most
+        # 1 / hot_share keys can reach it, so the limit never drops one.
+        threshold = max(1, math.ceil(total * hot_share))
         limit = int(1 / hot_share) + 1
         keys = [r[0] for r in counts.where(F.col("_hot_key").isNotNull() & (F.col("_n") >= threshold)).limit(limit).collect()]
     finally:
