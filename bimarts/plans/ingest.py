@@ -38,9 +38,14 @@ def _day_rows(batch: DataFrame, day: dt.date) -> DataFrame:
 
 
 def quarantine_batch(store: Store, users_batch: DataFrame, enrollments_batch: DataFrame) -> None:
-    """Keep the failing rows apart from the valid ones, with the first failing rule."""
+    """Keep the failing rows apart from the valid ones, with the first failing rule.
+
+    Upserted on (table, batch day, id), so a retried day does not list its
+    rejected rows twice.
+    """
     rejected = quality.validate_incoming_feed(users_batch, enrollments_batch)
-    store.table(QUARANTINE_TABLE, schemas.QUARANTINE).append(rejected)
+    quarantine = store.table(QUARANTINE_TABLE, schemas.QUARANTINE)
+    quarantine.write(loads.upsert(quarantine.read(), rejected, ["table_name", "batch_day", "id"]))
 
 
 def append_new_users(store: Store, users_batch: DataFrame, day: dt.date) -> None:

@@ -225,6 +225,13 @@ def test_forced_retry_after_partial_failure_equals_clean_run(spark, base):
     assert got == want
     for table in ("users", "enrollments"):
         assert broken.raw(table).count() == clean.raw(table).count()
+    again = {
+        tuple(r)
+        for r in ingest.ingest_day(broken, broken.dim("incoming_users"), broken.dim("incoming_enrollments"), day, force=True).collect()
+    }
+    assert again == want
+    quarantine = broken.table(ingest.QUARANTINE_TABLE, schemas.QUARANTINE).read()
+    assert quarantine.count() == quarantine.select("table_name", "batch_day", "id").distinct().count() == 3
 
 
 def test_ingest_days_in_order(spark, store):
