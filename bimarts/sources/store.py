@@ -112,8 +112,11 @@ class VersionedTable:
         return f"{self.path}/{_VERSION_PREFIX}{number:06d}"
 
     def current_version(self) -> int | None:
-        committed = [n for n in self._numbers() if path_exists(self.spark, f"{self._dir(n)}/{_SUCCESS}")]
-        return committed[-1] if committed else None
+        """The newest version that committed; checked from the newest down, so one look usually suffices."""
+        for number in reversed(self._numbers()):
+            if path_exists(self.spark, f"{self._dir(number)}/{_SUCCESS}"):
+                return number
+        return None
 
     def exists(self) -> bool:
         return self.current_version() is not None
