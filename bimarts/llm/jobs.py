@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bimarts.llm import language, quality
 from bimarts.llm.leaks import find_leaks
+from bimarts.llm.licences import scan_licences
 from bimarts.llm.nearest import top_k
 from bimarts.llm.pieces import encode
 from bimarts.llm.repeats import drop_repeats
 from bimarts.llm.simhash import near_duplicates
+from bimarts.llm.webpages import main_text
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +57,38 @@ def piece_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return scan_licences(read(spark, data_dir, "documents"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; the rest are marked ``held_out``."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.fit(docs.filter(~held_out).select("doc_id", "text", "lang"))
+    found = language.predict(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labelled documents with their grade: 0 toxic, 1 of low quality, 2 good."""
+    grade = F.expr("case when toxic = 1 then 0 when quality = 0 then 1 when quality = 1 then 2 end")
+    return docs.select("doc_id", "text").join(labels.select("doc_id", grade.alias("grade")), "doc_id")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected grade of every document, the chance that it is good, and whether it is selected."""
+    docs = read(spark, data_dir, "documents")
+    model = quality.fit(graded(docs, read(spark, data_dir, "labels")))
+    return quality.rate(docs.select("doc_id", "text"), model).select(
+        "doc_id", "expected_grade", "p_top", (F.col("p_top") >= 0.5).alias("selected")
+    )
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its number of characters."""
+    found = main_text(read(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"), "n_template")
