@@ -73,16 +73,16 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
 
 
-def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents with their grade: 0 toxic, 1 of low quality, 2 good."""
+def grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grade of every labelled document: 0 toxic, 1 of low quality, 2 good, NULL if the labels do not tell."""
     grade = F.expr("case when toxic = 1 then 0 when quality = 0 then 1 when quality = 1 then 2 end")
-    return docs.select("doc_id", "text").join(labels.select("doc_id", grade.alias("grade")), "doc_id")
+    return read(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected grade of every document, the chance that it is good, and whether it is selected."""
     docs = read(spark, data_dir, "documents")
-    model = quality.fit(graded(docs, read(spark, data_dir, "labels")))
+    model = quality.fit(docs, grades(spark, data_dir))
     return quality.rate(docs.select("doc_id", "text"), model).select(
         "doc_id", "expected_grade", "p_top", (F.col("p_top") >= 0.5).alias("selected")
     )

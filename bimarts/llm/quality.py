@@ -66,7 +66,8 @@ def length_of(texts: list[bytes]) -> np.ndarray:
 
 
 def fit(
-    graded: DataFrame,
+    docs: DataFrame,
+    grades: DataFrame,
     sample: int = 12_000,
     support: int = 5,
     telling: float = 3.0,
@@ -74,17 +75,17 @@ def fit(
     shrink: float = 3e-4,
     key: str = "doc_id",
 ) -> dict:
-    """Learn weights and thresholds from ``text`` and a whole-number ``grade`` (0 is worst).
+    """Learn weights and thresholds from the ``text`` of ``docs`` and the whole-number ``grade`` of ``grades`` (0 is worst).
 
-    At most ``sample`` rows are used, those with the smallest hash of their
-    id.  A feature gets a weight if ``support`` of them have it and their mean
+    At most ``sample`` grades are used, those with the smallest hash of their
+    id; only these are sent to the texts, which stay where they are.  A feature gets a weight if ``support`` of them have it and their mean
     grade is ``telling`` standard errors from the mean of all; otherwise the
     many words of a long text would outweigh the few that matter.  Rows
     without a grade teach nothing; a NULL text is an empty one.
     """
-    usable = graded.filter("grade is not null").select(key, "grade")
-    ids = usable.orderBy(F.xxhash64(key), key).limit(sample)
-    rows = graded.select(key, "text").join(F.broadcast(ids), key).selectExpr("cast(grade as int) as grade", "text")
+    usable = grades.filter("grade is not null").select(key, "grade")
+    chosen = usable.orderBy(F.xxhash64(key), key, "grade").limit(sample)
+    rows = docs.select(key, "text").join(F.broadcast(chosen), key).selectExpr("cast(grade as int) as grade", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, texts in text_chunks(batches):
