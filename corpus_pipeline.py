@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bimarts.llm import quality
-from bimarts.llm.jobs import graded, read
+from bimarts.llm.jobs import grades, read
 from bimarts.llm.leaks import find_leaks
 from bimarts.llm.pieces import encode
 from bimarts.llm.repeats import drop_repeats
@@ -25,7 +25,7 @@ from bimarts.llm.text import stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely good than toxic or of low quality."""
-    model = quality.fit(graded(docs, read(spark, sf_dir, "labels")))
+    model = quality.fit(docs, grades(spark, sf_dir))
     return quality.rate(docs, model).filter("p_top >= 0.5").select(docs.columns)
 
 
