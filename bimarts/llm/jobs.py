@@ -91,4 +91,4 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, and its number of characters."""
     found = main_text(read(spark, data_dir, "pages"))
-    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"), "n_template")
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

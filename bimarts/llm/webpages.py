@@ -127,29 +127,36 @@ def parse(source: str) -> _Page:
 
 
 def main_text(pages: DataFrame, many: int = 20, share: float = 0.01) -> DataFrame:
-    """``page_id``, ``url``, ``text`` and ``n_template``, the elements of the page that were its site's template.
+    """``page_id``, ``url`` and ``text`` of every page, without markup and without its site's template.
 
     A subtree outside the article is a template if it is on at least ``many``
-    pages of its host and on the share ``share`` of them.  Blocks keep their
-    order; white space inside a block becomes one space, and one space joins
-    the blocks.  NULL and empty pages have the text ''.  A NULL url, or one
-    without a host, counts as a host of its own.  Repeated rows are separate
-    pages; a repeated ``page_id`` gets the templates found on any of its rows.
+    pages of its host and on the share ``share`` of them.  Pages that have
+    text outside an article are compared with the templates of their host;
+    the others are complete as parsed.  Blocks keep their order; white space
+    inside a block becomes one space, and one space joins the blocks.  NULL
+    and empty pages have the text ''.  A NULL url, or one without a host,
+    counts as a host of its own.  Repeated rows are separate pages; a repeated
+    ``page_id`` loses the templates found on any of its rows.
     """
     rows = pages.selectExpr("cast(page_id as long) as page_id", "cast(url as string) as url", "cast(html as string) as html")
     parts = "page_id long, url string, blocks array<struct<text: string, inside: array<bigint>>>, subtrees array<bigint>"
     parsed = stored(rows.mapInArrow(_parser, parts), "parsed-pages")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
-    seen = parsed.select("page_id", host.alias("host"), F.explode(F.array_distinct("subtrees")).alias("subtree"))
+    seen = parsed.select(host.alias("host"), F.explode(F.array_distinct("subtrees")).alias("subtree"))
     pages_of = parsed.groupBy(host.alias("host")).agg(F.count("*").alias("pages"))
     shared = seen.groupBy("host", "subtree").agg(F.count("*").alias("times")).filter(F.col("times") >= many)
     templates = shared.join(pages_of, "host").filter(F.col("times") >= share * F.col("pages")).select("host", "subtree")
-    deleted = seen.join(templates, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("deleted"))
+
+    loose = F.exists("blocks", lambda b: F.size(b["inside"]) > 0)
+    around = F.array_distinct(F.flatten("blocks.inside"))
+    wanted = parsed.filter(loose).select("page_id", host.alias("host"), F.explode(around).alias("subtree"))
+    deleted = wanted.join(templates, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("deleted"))
     gone = F.coalesce("deleted", F.expr("cast(array() as array<bigint>)"))
-    kept = F.filter("blocks", lambda b: ~F.arrays_overlap(b["inside"], gone))
-    return parsed.join(deleted, "page_id", "left").select(
-        "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), " ").alias("text"), F.size(gone).alias("n_template")
+    compared = parsed.filter(loose).join(deleted, "page_id", "left").select(
+        "page_id", "url", F.filter("blocks", lambda b: ~F.arrays_overlap(b["inside"], gone)).alias("blocks")
     )
+    complete = parsed.filter(~loose).select("page_id", "url", "blocks")
+    return compared.union(complete).select("page_id", "url", F.array_join("blocks.text", " ").alias("text"))
 
 
 def _parser(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
