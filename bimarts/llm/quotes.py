@@ -84,17 +84,18 @@ def link_quotes(messages: DataFrame) -> DataFrame:
 
 
 def _threads(replies: DataFrame) -> DataFrame:
-    """The top message and the depth of every reply; each round doubles the distance looked upwards."""
-    at = stored(replies.select(*_KEY, F.col("reply_to").alias("thread"), F.lit(1).alias("depth")), "threads")
-    while True:
+    """The top message and the depth of every reply.
+
+    Each round doubles the distance looked upwards; replies that have reached their top wait for the others.
+    """
+    at = stored(replies.select(*_KEY, F.col("reply_to").alias("thread"), F.lit(1).alias("depth"), F.lit(True).alias("open")), "threads")
+    while not at.filter("open").isEmpty():
         above = at.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"), F.col("depth").alias("more"))
-        step = at.join(above, ["conv_id", "thread"], "left").select(
+        moving = at.filter("open").join(above, ["conv_id", "thread"], "left").select(
             *_KEY,
             F.coalesce("higher", "thread").alias("thread"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("higher").isNotNull().alias("moved"),
+            F.col("higher").isNotNull().alias("open"),
         )
-        step = stored(step, "threads")
-        at = step.drop("moved")
-        if step.filter("moved").isEmpty():
-            return at
+        at = stored(at.filter("not open").union(moving), "threads")
+    return at.drop("open")
