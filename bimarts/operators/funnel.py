@@ -186,46 +186,34 @@ FUNNEL_USER_STAGES_SQL = f"""
 SELECT user_id, had_trial, had_paid, had_trial AND had_paid AS had_both FROM ({_STAGES_SQL})
 """
 
-# Distinct-set formulation: each stage is the set of user ids that reached it.
-FUNNEL_COUNTS_BY_SOURCE_SQL = """
-WITH trial AS (SELECT DISTINCT user_id FROM enrollments WHERE payment_status = 'free_trial'),
-paid AS (SELECT DISTINCT user_id FROM enrollments WHERE payment_status = 'paid'),
-both_ AS (SELECT user_id FROM trial INTERSECT SELECT user_id FROM paid)
-SELECT s.source,
-       CAST(count(DISTINCT u.id) AS BIGINT) AS registered,
-       CAST(count(DISTINCT t.user_id) AS BIGINT) AS trial,
-       CAST(count(DISTINCT b.user_id) AS BIGINT) AS trial_and_paid,
-       CAST(count(DISTINCT p.user_id) AS BIGINT) AS paid
-FROM users u
-LEFT JOIN sources s ON s.id = u.source_id
-LEFT JOIN trial t ON t.user_id = u.id
-LEFT JOIN both_ b ON b.user_id = u.id
-LEFT JOIN paid p ON p.user_id = u.id
-GROUP BY s.source
+def _counts_sql(group: str, joins: str = "") -> str:
+    return f"""
+SELECT {group}, count(*) AS registered, count(*) FILTER (WHERE had_trial) AS trial,
+       count(*) FILTER (WHERE had_both) AS trial_and_paid, count(*) FILTER (WHERE had_paid) AS paid
+FROM users LEFT JOIN ({FUNNEL_USER_STAGES_SQL}) stages ON stages.user_id = users.id {joins}
+GROUP BY ALL
 """
 
-FUNNEL_COUNTS_OVERALL_SQL = """
-SELECT 'общая' AS source,
-       (SELECT CAST(count(DISTINCT id) AS BIGINT) FROM users) AS registered,
-       (SELECT CAST(count(DISTINCT user_id) AS BIGINT) FROM enrollments WHERE payment_status = 'free_trial') AS trial,
-       (SELECT CAST(count(*) AS BIGINT) FROM (
-          SELECT user_id FROM enrollments WHERE payment_status = 'free_trial' AND user_id IS NOT NULL
-          INTERSECT
-          SELECT user_id FROM enrollments WHERE payment_status = 'paid' AND user_id IS NOT NULL)) AS trial_and_paid,
-       (SELECT CAST(count(DISTINCT user_id) AS BIGINT) FROM enrollments WHERE payment_status = 'paid') AS paid
+
+FUNNEL_COUNTS_BY_SOURCE_SQL = _counts_sql("source", "LEFT JOIN sources ON sources.id = users.source_id")
+
+FUNNEL_COUNTS_OVERALL_SQL = f"""
+SELECT 'общая' AS source, (SELECT count(*) FROM users) AS registered, count(*) FILTER (WHERE had_trial) AS trial,
+       count(*) FILTER (WHERE had_both) AS trial_and_paid, count(*) FILTER (WHERE had_paid) AS paid
+FROM ({FUNNEL_USER_STAGES_SQL})
 """
 
+# One list entry per step: its name, its users, and the users that the rate from the step before divides by.
 _STEPS_SQL = f"""
-SELECT source, 1 AS step_number, 'registration' AS funnel_step, registered AS users_count,
-       CAST(NULL AS DECIMAL(9,3)) AS cv_from_prev, CAST(1 AS DECIMAL(9,3)) AS cv_from_reg FROM counts
-UNION ALL
-SELECT source, 2, 'free_trial', trial, {_rate_sql('trial', 'registered')}, {_rate_sql('trial', 'registered')}
-FROM counts
-UNION ALL
-SELECT source, 3, 'free_trial_to_paid', trial_and_paid, {_rate_sql('trial_and_paid', 'trial')},
-       {_rate_sql('trial_and_paid', 'registered')} FROM counts
-UNION ALL
-SELECT source, 4, 'paid', paid, {_rate_sql('paid', 'registered')}, {_rate_sql('paid', 'registered')} FROM counts
+SELECT source, step_number, steps[step_number].name AS funnel_step, steps[step_number].reached AS users_count,
+       CASE WHEN step_number > 1 THEN {_rate_sql('steps[step_number].reached', 'steps[step_number].base')} END AS cv_from_prev,
+       CASE WHEN step_number > 1 THEN {_rate_sql('steps[step_number].reached', 'registered')} ELSE 1 END AS cv_from_reg
+FROM (
+  SELECT *, [{{name: 'registration', reached: registered, base: 0}}, {{name: 'free_trial', reached: trial, base: registered}},
+             {{name: 'free_trial_to_paid', reached: trial_and_paid, base: trial}},
+             {{name: 'paid', reached: paid, base: registered}}] AS steps
+  FROM counts
+) CROSS JOIN (SELECT unnest([1, 2, 3, 4]) AS step_number)
 """
 
 FUNNEL_SQL = f"""
@@ -240,15 +228,7 @@ FROM ({_STEPS_SQL})
 """
 
 FUNNEL_BY_CITY_SQL = f"""
-WITH st AS ({FUNNEL_USER_STAGES_SQL}),
-counts AS (
-  SELECT u.city_id AS source,
-         CAST(count(*) AS BIGINT) AS registered,
-         CAST(count(*) FILTER (WHERE st.had_trial) AS BIGINT) AS trial,
-         CAST(count(*) FILTER (WHERE st.had_both) AS BIGINT) AS trial_and_paid,
-         CAST(count(*) FILTER (WHERE st.had_paid) AS BIGINT) AS paid
-  FROM users u LEFT JOIN st ON st.user_id = u.id GROUP BY u.city_id
-)
+WITH counts AS ({_counts_sql("city_id AS source")})
 SELECT source AS city_id, CAST(step_number AS INTEGER) AS step_number, funnel_step,
        CAST(users_count AS BIGINT) AS users_count, cv_from_prev, cv_from_reg
 FROM ({_STEPS_SQL})
