@@ -69,8 +69,13 @@ def week_offset(later_week: Column | str, earlier_week: Column | str) -> Column:
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:
-    """Whole minutes from ``start`` to ``end``, rounded down."""
-    seconds = F.timestamp_diff("SECOND", _col(start), _col(end))
+    """Whole minutes from ``start`` to ``end`` by the wall clock, rounded down, whatever the session's time zone."""
+
+    def second_of_day(c: Column) -> Column:
+        return F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+    start, end = _col(start), _col(end)
+    seconds = F.datediff(end, start).cast("bigint") * 86400 + second_of_day(end) - second_of_day(start)
     return F.floor(seconds / F.lit(60)).cast("bigint")
 
 

@@ -158,11 +158,10 @@ def trial_then_paid_by_source(users: DataFrame, enrollments: DataFrame, sources:
 
 def user_conversion_rates(enrollments: DataFrame) -> DataFrame:
     """Per user: paid enrollments, all enrollments and their exact three-place rate."""
-    distinct = enrollments.where(F.col("user_id").isNotNull()).select("id", "user_id", "payment_status").dropDuplicates(
-        ["id"]
-    )
+    paid = status_is("payment_status", PAID).alias("paid")
+    distinct = enrollments.where(F.col("user_id").isNotNull()).select("id", "user_id", paid).distinct()
     per_user = distinct.groupBy("user_id").agg(
-        F.count_if(status_is("payment_status", PAID)).alias("paid_enrollments"),
+        F.count_if("paid").alias("paid_enrollments"),
         F.count(F.lit(1)).alias("enrollments"),
     )
     return per_user.select(

@@ -50,7 +50,7 @@ def drop_existing_keys(batch: DataFrame, existing: DataFrame, key: str = "id") -
     scanned for those keys, never shuffled; the anti join then runs on the
     few keys found.
     """
-    keys = broadcast_if_small(batch.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct(), remember=False)
+    keys = broadcast_if_small(batch.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct())
     stored = existing.select(F.col(key).alias("_key")).join(keys, "_key", "left_semi")
     return batch.join(stored, batch[key] == stored["_key"], "left_anti")
 
@@ -116,7 +116,7 @@ def eligible_courses(
     regs = users.where(F.col("registered_at").isNotNull()).select(
         F.col("id").alias("user_id"), before.alias("_before")
     )
-    catalogue = broadcast_if_small(courses.select(F.col("id").alias("course_id")).distinct())
+    catalogue = courses.select(F.col("id").alias("course_id")).distinct()
     pairs = regs.crossJoin(catalogue)
     # An enrollment strictly before the cut exists exactly when the earliest
     # one is; reducing to (user, course, earliest) first keeps a user with
@@ -148,7 +148,7 @@ def latest_per_key(rows: DataFrame, key: str, order: str, values: list[str], ear
 def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Insert new keys and overwrite the other columns of existing ones (NULL keys match NULL)."""
     cols = target.columns
-    incoming = broadcast_if_small(updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys]), remember=False)
+    incoming = broadcast_if_small(updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys]))
     same = None
     for k in keys:
         cond = target[k].eqNullSafe(incoming[f"_u_{k}"])

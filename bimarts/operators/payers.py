@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bimarts.functions import age_group, minutes_between, status_filter, status_is, week_start
-from bimarts.operators.payments import distinct_enrollments, paid_enrollments
+from bimarts.operators.payments import paid_enrollments
 from bimarts.operators.registration import with_source_name
 from bimarts.operators.skew import salted_join
 
@@ -25,7 +25,10 @@ def time_to_first_payment(users: DataFrame, enrollments: DataFrame) -> DataFrame
     user with a large share of payments is spread over salted tasks, and the
     minimum is partially aggregated before the shuffle on user.
     """
-    paid = paid_enrollments(enrollments).where(F.col("enrolled_at").isNotNull()).select("id", "user_id", "enrolled_at")
+    # A minimum ignores repeated rows, so they need not be removed.
+    paid = enrollments.where(status_filter("payment_status", "paid") & F.col("enrolled_at").isNotNull()).select(
+        "id", "user_id", "enrolled_at"
+    )
     regs = users.where(F.col("registered_at").isNotNull()).select(F.col("id").alias("_uid"), "registered_at")
     joined = salted_join(paid, regs, "user_id", "_uid", "inner").where(
         F.col("enrolled_at") >= F.col("registered_at")
@@ -89,9 +92,11 @@ def course_mix_by_age_group(users: DataFrame, enrollments: DataFrame) -> DataFra
     so each user meets the users table once per course and task.
     """
     per_user_course = (
-        distinct_enrollments(enrollments.where(F.col("user_id").isNotNull()), ["id", "user_id", "course_id", "payment_status"])
+        enrollments.where(F.col("user_id").isNotNull())
+        .select("id", "user_id", "course_id", status_is("payment_status", "paid").alias("is_paid"))
+        .distinct()
         .groupBy("user_id", "course_id")
-        .agg(F.count_if(status_is("payment_status", "paid")).alias("paid"))
+        .agg(F.count_if("is_paid").alias("paid"))
     )
     bands = users.select(F.col("id").alias("_uid"), age_group("age").alias("age_group"))
     joined = per_user_course.join(bands, per_user_course["user_id"] == bands["_uid"], "inner")
@@ -115,16 +120,17 @@ def repeat_course_purchases(enrollments: DataFrame) -> DataFrame:
 
 
 def approx_distinct_payers_by_source(users: DataFrame, enrollments: DataFrame, sources: DataFrame) -> DataFrame:
-    """Estimated distinct paying users per source name (HyperLogLog++ sketch).
+    """Distinct paying users per source name.
 
-    Payments are reduced to distinct paying user ids before the join, then
-    each group's ids feed a mergeable sketch.
+    The join needs distinct user ids anyway, so counting them is exact and
+    costs less than a sketch.  Payments without a user keep their group,
+    where they add no payer.
     """
-    payers = paid_enrollments(enrollments).where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    payers = enrollments.where(status_filter("payment_status", "paid")).select("user_id").distinct()
     named = with_source_name(users.select("id", "source_id"), sources).select(F.col("id").alias("_uid"), "source")
     joined = payers.join(named, payers["user_id"] == named["_uid"], "left")
     return joined.groupBy("source").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("est_payers")
+        F.count("user_id").cast("double").alias("est_payers")
     )
 
 

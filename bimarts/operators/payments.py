@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from bimarts.functions import day_of, month_start, status_filter, week_start
 from bimarts.operators.registration import with_source_name
-from bimarts.sources.tables import broadcast_if_small
 
 PAID = "paid"
 
@@ -41,7 +40,7 @@ def paid_enrollments(enrollments: DataFrame) -> DataFrame:
 
 def with_price(payments: DataFrame, courses: DataFrame) -> DataFrame:
     """Add ``price``: the course's list price, 0.00 when unknown."""
-    prices = broadcast_if_small(courses.select(F.col("id").alias("_cid"), F.col("price")))
+    prices = courses.select(F.col("id").alias("_cid"), F.col("price"))
     return payments.join(prices, payments["course_id"] == prices["_cid"], "left").select(
         *payments.columns, F.coalesce(F.col("price"), F.lit(0).cast("decimal(12,2)")).alias("price")
     )
@@ -72,13 +71,13 @@ def payments_daily(
     the calendar or with NULL time appear nowhere.  ``first`` and ``last``
     restrict the calendar (and the scanned enrollment times) to a day range.
     """
-    paid = paid_enrollments(enrollments)
+    # The range comes before the de-duplication, so that the scan skips all other days.
     if first is not None:
-        paid = paid.where(F.col("enrolled_at") >= F.lit(first).cast("timestamp_ntz"))
+        enrollments = enrollments.where(F.col("enrolled_at") >= F.lit(first).cast("timestamp_ntz"))
     if last is not None:
-        paid = paid.where(F.col("enrolled_at") < F.date_add(F.lit(last), 1).cast("timestamp_ntz"))
+        enrollments = enrollments.where(F.col("enrolled_at") < F.date_add(F.lit(last), 1).cast("timestamp_ntz"))
     daily = (
-        with_price(paid, courses)
+        with_price(paid_enrollments(enrollments), courses)
         .groupBy(day_of("enrolled_at").alias("day"), F.col("course_id"))
         .agg(F.count(F.lit(1)).alias("successful_payments"), F.sum("price").alias("revenue"))
     )
@@ -168,7 +167,7 @@ def weekly_active_payers(enrollments: DataFrame) -> DataFrame:
 def unpriced_paid_enrollments(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
     """Paid enrollments per course that has no row or a NULL price (0.00 is a price)."""
     paid = paid_enrollments(enrollments)
-    prices = broadcast_if_small(courses.select(F.col("id").alias("_cid"), F.col("price")))
+    prices = courses.select(F.col("id").alias("_cid"), F.col("price"))
     joined = paid.join(prices, paid["course_id"] == prices["_cid"], "left")
     return (
         joined.where(F.col("price").isNull())

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from bimarts.functions import age_group, ntz
 from bimarts.operators.payers import time_to_first_payment
-from bimarts.sources.tables import broadcast_if_small
 
 TRAIN_BEFORE = dt.datetime(2025, 10, 1)
 SCORE_FROM = dt.datetime(2025, 10, 1)
@@ -88,9 +87,7 @@ def score(candidates: DataFrame, table: DataFrame, prior_logit: float) -> DataFr
     """
     scored = candidates
     for f in FEATURES:
-        shifts = broadcast_if_small(
-            table.where(F.col("feature") == f).select(F.col("value").alias(f), F.col("shift").alias(f"s_{f}"))
-        )
+        shifts = table.where(F.col("feature") == f).select(F.col("value").alias(f), F.col("shift").alias(f"s_{f}"))
         scored = scored.join(shifts, f, "left")
     total = F.lit(prior_logit)
     for f in FEATURES:

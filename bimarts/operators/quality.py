@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from bimarts.functions import day_of, end_of_day, minutes_between
 from bimarts.operators.payments import distinct_enrollments
 from bimarts.operators.skew import salted_join
-from bimarts.sources.tables import broadcast_if_small
 
 CANONICAL_STATUSES = ["paid", "free_trial", "unpaid"]
 
@@ -29,7 +28,7 @@ def orphan_enrollments(enrollments: DataFrame, users: DataFrame) -> DataFrame:
 
 def unknown_source_users(users: DataFrame, sources: DataFrame) -> DataFrame:
     """Users per source id value (NULL included) that has no source row."""
-    known = broadcast_if_small(sources.select(F.col("id").alias("_sid")))
+    known = sources.select(F.col("id").alias("_sid"))
     return (
         users.join(known, users["source_id"] == known["_sid"], "left_anti")
         .groupBy("source_id")

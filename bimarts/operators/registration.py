@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bimarts.functions import age_group, day_of, week_start
-from bimarts.sources.tables import broadcast_if_small
 
 REGISTRATION_KEYS = ["date", "city_id", "source_id", "age_group"]
 
@@ -41,7 +40,7 @@ def with_source_name(users: DataFrame, sources: DataFrame) -> DataFrame:
     Names are kept exactly as stored, so ids sharing a name merge when
     grouped by name.  The source list is broadcast behind a size check.
     """
-    names = broadcast_if_small(sources.select(F.col("id").alias("_sid"), F.col("source")))
+    names = sources.select(F.col("id").alias("_sid"), F.col("source"))
     return users.join(names, users["source_id"] == names["_sid"], "left").drop("_sid")
 
 

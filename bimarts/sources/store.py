@@ -142,14 +142,11 @@ class VersionedTable:
         return self.read()
 
     def append(self, df: DataFrame) -> DataFrame:
-        """Add rows to the current version (or create the first one)."""
-        number = self.current_version()
-        if number is None:
-            return self.write(df)
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode("append").parquet(
-            self._dir(number)
-        )
-        return self.read()
+        """Commit the current rows and ``df`` together as the next version.
+
+        Readers see all of the new rows or none, also if the write stops half-way.
+        """
+        return self.write(self.read().unionByName(df.select(*self.schema.names)))
 
 
 class AppendLog:

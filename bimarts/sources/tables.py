@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from bimarts import schemas
 
-# Largest dimension that is shipped whole to every task.  Course catalogues,
-# source lists and calendars are far below it; anything larger is joined by
-# shuffle instead.
-BROADCAST_ROW_LIMIT = 100_000
+# Largest computed side of a join that is sent whole to every task.
+BROADCAST_BYTES = 64 << 20
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -22,24 +20,13 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, remember: bool = True) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a computed ``df`` of fixed-width columns for broadcast if it takes at most ``max_bytes``.
 
-    The check reads at most ``max_rows + 1`` rows.  With ``remember`` its
-    outcome is kept per distinct plan in a session, which suits dimension
-    tables; inputs that change between runs (delivered batches) pass
-    ``remember=False``.  A larger input is returned unchanged so that the
-    join falls back to a shuffle join.
+    For keys derived from a delivery, whose size Spark cannot tell from file
+    statistics.  The rows are counted in parallel, 16 bytes are allowed for
+    each and 8 for each of its columns; a larger ``df`` is returned unchanged
+    and joined by shuffle.  Tables read from files need no mark: Spark knows
+    their bytes.
     """
-    if not remember:
-        return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
-    small = _SMALL_PLANS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SMALL_PLANS[key] = small
-    return F.broadcast(df) if small else df
-
-
-# Outcome of the size check per (session, plan, limit).
-_SMALL_PLANS: dict[tuple, bool] = {}
+    return F.broadcast(df) if df.count() * (16 + 8 * len(df.columns)) <= max_bytes else df

@@ -21,11 +21,13 @@ def incoming_users_stream(
     Every micro-batch is validated; its valid rows whose id is neither
     stored nor appended before are appended under the batch's own label,
     earliest delivery first.  A replayed micro-batch finds its ids already
-    appended and adds nothing, so each id lands exactly once across restarts.
+    appended and its rejects already listed, so each lands exactly once across
+    restarts.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        quarantine.append(quality.rejected_users(batch))
+        rejected = quality.rejected_users(batch)
+        quarantine.write(loads.upsert(quarantine.read(), rejected, ["table_name", "batch_day", "id"]))
         valid = quality.valid_incoming_users(batch)
         earliest = loads.latest_per_key(valid, "id", "batch_day", ["batch_day", *loads.USER_VALUES], earliest=True)
         known = stored_users.select("id").unionByName(appended.read().select("id"))

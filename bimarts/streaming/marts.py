@@ -24,7 +24,6 @@ from bimarts.operators import loads
 from bimarts.operators import registration as registration_ops
 from bimarts.operators.payments import with_price
 from bimarts.sources.store import VersionedTable
-from bimarts.sources.tables import broadcast_if_small
 
 # Allowed lateness: a row counts only if it landed before the start of this
 # many days after its event day.
@@ -34,7 +33,7 @@ LATENESS_DAYS = 3
 DEDUP_DELAY = "1 day"
 
 
-def stream_table(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 10_000) -> DataFrame:
     """A folder of Parquet files read as a stream, in arrival order, with a declared schema."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
@@ -268,7 +267,7 @@ def funnel_counts_stream(
         done = current.agg(F.max("batch_id")).first()[0]
         if done is not None and done >= batch_id:
             return
-        named = batch.join(broadcast_if_small(names), batch["source_id"] == F.col("_sid"), "left")
+        named = batch.join(names, batch["source_id"] == F.col("_sid"), "left")
         change = named.groupBy("source").agg(*[F.sum(c).alias(c) for c in ("registered", "trial", "trial_and_paid", "paid")])
         total = (
             current.drop("batch_id")
