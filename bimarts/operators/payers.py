@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bimarts.functions import age_group, minutes_between, status_filter, status_is, week_start
+from bimarts.functions import age_group, day_of, exact_rate, minutes_between, month_start, status_filter, status_is, week_start
 from bimarts.operators.payments import paid_enrollments
 from bimarts.operators.registration import with_source_name
 from bimarts.operators.skew import salted_join
@@ -119,6 +119,63 @@ def repeat_course_purchases(enrollments: DataFrame) -> DataFrame:
     )
 
 
+def payer_growth_monthly(enrollments: DataFrame) -> DataFrame:
+    """Per month: paying users, and how many are new, retained, reactivated or lapsed since the month before.
+
+    Payments are reduced to distinct (user, month) pairs first, so each user's
+    window holds one row per month at most.
+    """
+    paid = enrollments.where(status_filter("payment_status", "paid") & F.col("user_id").isNotNull() & F.col("enrolled_at").isNotNull())
+    active = paid.select("user_id", month_start("enrolled_at").alias("month")).distinct()
+    before = F.lag("month").over(Window.partitionBy("user_id").orderBy("month"))
+    kinds = active.select("month", before.alias("before")).groupBy("month").agg(
+        F.count(F.lit(1)).alias("payers"),
+        F.count_if(F.col("before").isNull()).alias("new_payers"),
+        F.count_if(F.col("before") == F.add_months("month", -1)).alias("retained"),
+    )
+    span = kinds.agg(F.min("month").alias("low"), F.max("month").alias("high")).where(F.col("low").isNotNull())
+    months = span.select(F.explode(F.expr("sequence(low, high, interval 1 month)")).alias("month"))
+    filled = months.join(kinds, "month", "left").na.fill(0)
+    # One row per month is left, so a single ordered window is small.
+    last = F.lag("payers", 1, 0).over(Window.orderBy("month"))
+    return filled.select(
+        "month",
+        "payers",
+        "new_payers",
+        "retained",
+        (F.col("payers") - F.col("new_payers") - F.col("retained")).alias("reactivated"),
+        (last - F.col("retained")).alias("lapsed"),
+    )
+
+
+def next_course_paths(enrollments: DataFrame) -> DataFrame:
+    """How often a purchase of one course is followed by a purchase of another, or by none (NULL), by the same user.
+
+    Purchases are put in order within each user's day, and the days are then
+    linked through their first and last course.  A user with a large share of
+    all purchases is thereby spread over as many groups as there are days.
+    """
+    usable = F.col("user_id").isNotNull() & F.col("course_id").isNotNull() & F.col("enrolled_at").isNotNull()
+    paid = paid_enrollments(enrollments.where(usable)).withColumn("day", day_of("enrolled_at"))
+    in_day = Window.partitionBy("user_id", "day").orderBy("enrolled_at", "id")
+    within = paid.select(
+        "user_id", F.col("course_id").alias("from_course_id"), F.lead("course_id").over(in_day).alias("to_course_id")
+    ).where(F.col("to_course_id").isNotNull())
+    place = F.struct("enrolled_at", "id")
+    days = paid.groupBy("user_id", "day").agg(
+        F.min_by("course_id", place).alias("first"), F.max_by("course_id", place).alias("from_course_id")
+    )
+    across = days.select(
+        "user_id", "from_course_id", F.lead("first").over(Window.partitionBy("user_id").orderBy("day")).alias("to_course_id")
+    )
+    paths = within.unionByName(across).groupBy("from_course_id", "to_course_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    counted = paths.groupBy("from_course_id", "to_course_id").agg(
+        F.sum("n").alias("purchases"), F.count(F.lit(1)).alias("users")
+    )
+    whole = F.sum("purchases").over(Window.partitionBy("from_course_id"))
+    return counted.select("from_course_id", "to_course_id", "purchases", "users", exact_rate("purchases", whole).alias("share"))
+
+
 def approx_distinct_payers_by_source(users: DataFrame, enrollments: DataFrame, sources: DataFrame) -> DataFrame:
     """Distinct paying users per source name.
 
@@ -195,3 +252,38 @@ FROM enrollments
 WHERE payment_status = 'paid' AND user_id IS NOT NULL AND course_id IS NOT NULL
 GROUP BY user_id, course_id HAVING count(DISTINCT id) > 1
 """
+
+PAYER_GROWTH_MONTHLY_SQL = """
+WITH active AS (
+  SELECT user_id, CAST(date_trunc('month', enrolled_at) AS DATE) AS month FROM enrollments
+  WHERE payment_status = 'paid' AND user_id IS NOT NULL AND enrolled_at IS NOT NULL GROUP BY ALL
+),
+users_of AS (SELECT month, list(user_id) AS own FROM active GROUP BY month),
+months AS (
+  SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM active
+),
+sets AS (
+  SELECT m.month, coalesce(n.own, []) AS now, coalesce(b.own, []) AS before,
+         coalesce((SELECT list(DISTINCT user_id) FROM active a WHERE a.month < m.month), []) AS ever
+  FROM months m LEFT JOIN users_of n ON n.month = m.month LEFT JOIN users_of b ON b.month = m.month - INTERVAL 1 MONTH
+)
+SELECT month, len(now) AS payers, len(now) - len(list_intersect(now, ever)) AS new_payers,
+       len(list_intersect(now, before)) AS retained,
+       len(list_intersect(now, ever)) - len(list_intersect(now, before)) AS reactivated,
+       len(before) - len(list_intersect(now, before)) AS lapsed
+FROM sets
+"""
+
+NEXT_COURSE_PATHS_SQL = """
+WITH purchases AS (
+  SELECT DISTINCT id, user_id, course_id, enrolled_at FROM enrollments
+  WHERE payment_status = 'paid' AND user_id IS NOT NULL AND course_id IS NOT NULL AND enrolled_at IS NOT NULL
+),
+steps AS (
+  SELECT user_id, course_id, lead(course_id) OVER (PARTITION BY user_id ORDER BY enrolled_at, id) AS next_id FROM purchases
+)
+SELECT course_id AS from_course_id, next_id AS to_course_id, count(*) AS purchases, count(DISTINCT user_id) AS users,
+       CAST(((2000 * count(*) + sum(count(*)) OVER (PARTITION BY course_id)) // (2 * sum(count(*)) OVER (PARTITION BY course_id)))
+            / 1000.0 AS DECIMAL(9,3)) AS share
+FROM steps GROUP BY course_id, next_id
+"""

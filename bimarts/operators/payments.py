@@ -91,6 +91,27 @@ def payments_daily(
     )
 
 
+def payments_drift(mart: DataFrame, truth: DataFrame) -> DataFrame:
+    """Cells (day and course) whose payments or revenue differ between a loaded mart and a full computation.
+
+    Both are payments marts, one row per cell, so they are compared by one
+    aggregate over their union; a cell that one of them lacks counts as zero.
+    """
+    zero = F.lit(0)
+    stacked = mart.withColumn("_true", F.lit(False)).unionByName(truth.withColumn("_true", F.lit(True)))
+
+    def side(column: str, true: bool, kind: str):
+        return F.sum(F.when(F.col("_true") == F.lit(true), F.col(column)).otherwise(zero)).cast(kind)
+
+    cells = stacked.groupBy("date", "course_id").agg(
+        side("successful_payments", False, "bigint").alias("mart_payments"),
+        side("successful_payments", True, "bigint").alias("true_payments"),
+        side("revenue", False, "decimal(22,2)").alias("mart_revenue"),
+        side("revenue", True, "decimal(22,2)").alias("true_revenue"),
+    )
+    return cells.where((F.col("mart_payments") != F.col("true_payments")) | (F.col("mart_revenue") != F.col("true_revenue")))
+
+
 def revenue_monthly_by_course(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
     """Payments and revenue per month of payment and course (NULL course included)."""
     paid = paid_enrollments(enrollments).where(F.col("enrolled_at").isNotNull())

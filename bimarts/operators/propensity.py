@@ -45,12 +45,13 @@ FEATURES = ["f_source", "f_age"]
 
 def payment_labels(users: DataFrame, enrollments: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Per user with a registration time: 1 when a payment falls within ``window_days`` after it."""
-    first = time_to_first_payment(users, enrollments).select("user_id", "minutes_to_pay")
+    within = F.col("first_paid_at") <= F.col("registered_at") + F.expr(f"INTERVAL {window_days} DAYS")
+    first = time_to_first_payment(users, enrollments).select("user_id", within.cast("int").alias("in_time"))
     regs = users.where(F.col("registered_at").isNotNull()).select(F.col("id").alias("user_id"))
     joined = regs.join(first, "user_id", "left")
     return joined.select(
         "user_id",
-        F.coalesce((F.col("minutes_to_pay") <= window_days * 1440).cast("int"), F.lit(0)).alias("label"),
+        F.coalesce("in_time", F.lit(0)).alias("label"),
     )
 
 

@@ -92,6 +92,16 @@ def top_courses_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_ops.top_courses_by_month(revenue_monthly_by_course(spark, data_dir))
 
 
+def payer_growth_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly gain and loss of paying users."""
+    return payers.payer_growth_monthly(_t(spark, data_dir, "enrollments"))
+
+
+def next_course_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which course students buy after which, and how often a purchase is their last."""
+    return payers.next_course_paths(_t(spark, data_dir, "enrollments"))
+
+
 def weekly_active_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct paying users and payments per Monday-starting week."""
     return payment_ops.weekly_active_payers(_t(spark, data_dir, "enrollments"))

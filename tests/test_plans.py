@@ -9,7 +9,9 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from bimarts.operators import payments as payment_ops
 from bimarts.operators import registration as registration_ops
+from bimarts.operators.loads import drop_existing_keys
 from bimarts.plans import jobs
 from bimarts.sources.tables import read_table
 
@@ -84,3 +86,21 @@ def test_status_filter_reaches_the_scan(spark, folder):
 def test_small_batch_does_not_shuffle_the_stored_table(spark, folder):
     text = plan_text(jobs.new_incoming_users(spark, folder))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
+
+
+def test_payment_range_reaches_the_scan(spark, folder):
+    tables = [read_table(spark, folder, t) for t in ("enrollments", "courses", "calendar")]
+    text = plan_text(payment_ops.payments_daily(*tables, first=dt.date(2025, 12, 1), last=dt.date(2025, 12, 24)))
+    assert "GreaterThanOrEqual(enrolled_at,2025-12-01" in text and "LessThan(enrolled_at,2025-12-25" in text
+
+
+def test_reports_per_user_do_not_sort_all_enrollments(spark, folder):
+    for job in (jobs.user_conversion_rates, jobs.course_mix_by_age_group):
+        assert "SortAggregate" not in plan_text(job(spark, folder))
+
+
+def test_150000_delivered_keys_are_broadcast(spark):
+    batch, stored = spark.range(150_000), spark.range(100_000, 400_000)
+    fresh = drop_existing_keys(batch, stored)
+    assert "BroadcastHashJoin LeftSemi BuildRight" in plan_text(fresh)
+    assert fresh.count() == 100_000
