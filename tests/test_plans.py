@@ -104,3 +104,9 @@ def test_150000_delivered_keys_are_broadcast(spark):
     fresh = drop_existing_keys(batch, stored)
     assert "BroadcastHashJoin LeftSemi BuildRight" in plan_text(fresh)
     assert fresh.count() == 100_000
+
+
+def test_cohort_start_reaches_both_scans(spark, folder):
+    for job in (jobs.retention_matrix, jobs.cumulative_paid_retention, jobs.cohort_revenue_curve, jobs.retention_by_source):
+        text = plan_text(job(spark, folder))
+        assert "GreaterThanOrEqual(enrolled_at,2025-03-31" in text and "GreaterThanOrEqual(registered_at,2025-03-31" in text
