@@ -207,7 +207,7 @@ def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_matrix_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matrix crediting payments by enrollment id, as the original query does."""
+    """The matrix crediting each payment to the user whose id equals the enrollment id."""
     return retention_ops.retention_matrix_as_written(
         _t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"), _t(spark, data_dir, "calendar")
     )

@@ -59,7 +59,7 @@ def payments_incremental(
     and replaces those rows, so the mark's own day is refreshed instead of
     duplicated.  ``mode='append'`` with ``as_of=None`` appends every day from
     the mark inclusive to the calendar's end and deletes nothing, which is
-    what the original load did.  Either way the run is skipped when no
+    what a plain append would do.  Either way the run is skipped when no
     enrollment of any status falls after the mark.
     """
     current = mart.read()
