@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bimarts.llm.text import NOT_SPACE, find_words, hash_windows, hash_words, slide, stored, text_chunks, within
+from bimarts.llm.text import NOT_SPACE, find_words, hash_windows, hash_words, mix, slide, stored, text_chunks, within
 
 BLOCK_BYTES = 8 << 20
 # Hashes that one counting task holds at once: 2^21 take 16 MB.
@@ -148,7 +148,8 @@ def _samples(words: np.ndarray, counts: np.ndarray, half: int, window: int) -> t
     least = np.where(within(counts, window)[: len(least)], least, 0)
     pad = np.zeros(window - half, np.uint64)
     chosen = short[slide(np.maximum, np.concatenate([pad, least, pad]), window - half + 1) == short] if len(least) else least
-    return least, chosen
+    # Smallest hashes lie close together; mixed, they spread evenly over the ranges that count them.
+    return mix(least), mix(chosen)
 
 
 def _repeated(own: np.ndarray, answers: list[bytes] | None, wanted: np.ndarray) -> np.ndarray:
