@@ -61,14 +61,15 @@ def fit(labelled: DataFrame, per_language: int = 400, centroids: int = 4, key: s
 
     At most ``per_language`` texts of each language are used, those with the
     smallest hash of their id, so the sample is spread over the table and the
-    same on every run.  NULL or empty texts and NULL languages teach nothing.
+    same on every run.  NULL or empty texts and NULL languages teach nothing;
+    a model that learned nothing takes every text for ``und``.
     """
     usable = labelled.filter("lang is not null and text is not null and text != ''")
     order = Window.partitionBy("lang").orderBy(F.xxhash64(key), key)
     ids = usable.select(key, "lang").withColumn("_place", F.row_number().over(order)).filter(F.col("_place") <= per_language)
     sample = usable.select(key, "text").join(F.broadcast(ids.select(key, "lang")), key).select("lang", "text").collect()
     if not sample:
-        raise ValueError("no labelled texts to learn from")
+        return {"idf": np.zeros(BUCKETS), "names": [], "centres": np.zeros((0, BUCKETS)), "floors": np.zeros(0)}
     texts = [r.text.encode() for r in sample]
     seen = sum((counts(texts[i : i + ROWS_AT_ONCE]) > 0).sum(0) for i in range(0, len(texts), ROWS_AT_ONCE))
     idf = np.log((1 + len(texts)) / (1 + seen)).astype(np.float32) + np.float32(0.1)
@@ -102,7 +103,7 @@ def predict(docs: DataFrame, model: dict, key: str = "doc_id") -> DataFrame:
         known, letter = shared.value, regex.compile(r"\p{L}")
         for chunk, texts in text_chunks(batches):
             best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
-            worded = np.flatnonzero([bool(letter.search(t.decode())) for t in texts])
+            worded = np.flatnonzero([len(names) > 1 and bool(letter.search(t.decode())) for t in texts])
             for first in range(0, len(worded), ROWS_AT_ONCE):
                 rows = worded[first : first + ROWS_AT_ONCE]
                 cosines = vectors([texts[i] for i in rows], known["idf"]) @ known["centres"].T

@@ -27,6 +27,8 @@ from bimarts.llm.text import WORD_BYTES, find_words, hash_words, mix, text_chunk
 MASKS = ("11101100101", "11010011011", "10110110011", "11001101101")
 # Benchmark tokens sent to the tasks at once; each takes about 50 bytes with its seeds.
 PART_TOKENS = 1_000_000
+# Tokens compared at once when alignments are checked; wording that many items share makes many alignments.
+COMPARED_TOKENS = 1 << 22
 
 
 def find_leaks(
@@ -132,14 +134,22 @@ def overlaps(index: dict, texts: list[bytes], agree: float) -> tuple[np.ndarray,
     # Each alignment of an item with the tokens is checked once; it may begin before its document does.
     begin, item = np.unique(np.concatenate(begins, axis=1), axis=1)
     begin, item = begin[begin + index["counts"][item] > 0], item[begin + index["counts"][item] > 0]
+    filled = np.cumsum(index["counts"][item]) // COMPARED_TOKENS
+    cuts = np.flatnonzero(np.diff(filled)) + 1
+    checked = [_agreeing(index, tokens, doc, len(texts), *part, agree) for part in zip(np.split(begin, cuts), np.split(item, cuts))]
+    return tuple(np.concatenate(x) for x in zip(*checked))
+
+
+def _agreeing(index: dict, tokens: np.ndarray, doc: np.ndarray, n_texts: int, begin: np.ndarray, item: np.ndarray, agree: float):
+    """Texts, items and agreeing tokens of the alignments (token, item) that reach ``agree``."""
     width = index["counts"][item]
     step = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
     there, wanted = np.repeat(begin, width) + step, np.repeat(index["first"][item], width) + step
     inside = (there >= 0) & (there < len(tokens))
     same = inside & (tokens[np.where(inside, there, 0)] == index["tokens"][wanted]) if len(tokens) else inside
     # Agreeing tokens count for the document they stand in.
-    pair = np.repeat(np.arange(len(item)), width)[same] * len(texts) + doc[there[same]]
+    pair = np.repeat(np.arange(len(item)), width)[same] * n_texts + doc[there[same]]
     pair, matches = np.unique(pair, return_counts=True)
-    pair, own = pair // max(1, len(texts)), pair % max(1, len(texts))
+    pair, own = pair // max(1, n_texts), pair % max(1, n_texts)
     enough = matches >= agree * index["counts"][item[pair]]
     return own[enough], item[pair[enough]], matches[enough]

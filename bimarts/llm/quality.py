@@ -78,10 +78,12 @@ def fit(
     """Learn weights and thresholds from the ``text`` of ``docs`` and the whole-number ``grade`` of ``grades`` (0 is worst).
 
     At most ``sample`` grades are used, those with the smallest hash of their
-    id; only these are sent to the texts, which stay where they are.  A feature gets a weight if ``support`` of them have it and their mean
-    grade is ``telling`` standard errors from the mean of all; otherwise the
-    many words of a long text would outweigh the few that matter.  Rows
-    without a grade teach nothing; a NULL text is an empty one.
+    id; only these are sent to the texts, which stay where they are.  A
+    feature gets a weight if ``support`` of them have it and their mean grade
+    is ``telling`` standard errors from the mean of all; otherwise the many
+    words of a long text would outweigh the few that matter.  Rows without a
+    grade teach nothing; a NULL text is an empty one.  Without any graded text,
+    every text gets an even chance of the top grade.
     """
     usable = grades.filter("grade is not null").select(key, "grade")
     chosen = usable.orderBy(F.xxhash64(key), key, "grade").limit(sample)
@@ -96,7 +98,7 @@ def fit(
 
     found = rows.mapInArrow(run, "grade int, features array<int>").toArrow()
     if not found.num_rows:
-        raise ValueError("no graded texts to learn from")
+        return {"weights": np.zeros(1 << FEATURE_BITS, np.float32), "thresholds": np.zeros(1)}
     grade = found.column("grade").to_numpy()
     lists = found.column("features").combine_chunks()
     counts, values = np.diff(lists.offsets.to_numpy()), lists.flatten().to_numpy()

@@ -8,6 +8,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from bimarts.llm import leaks
 from bimarts.llm.leaks import find_leaks
 from bimarts.llm.nearest import top_k
 from bimarts.llm.pieces import decode_ids, encode, encode_texts, load_model
@@ -68,3 +69,14 @@ def test_leaks_survive_substitutions_and_nothing_else_is_found(spark):
     got = sorted((r.doc_id, r.item_id, r.n_agree) for r in find_leaks(docs, benchmark).collect())
     assert got == [(1, 1, 30), (2, 1, 28), (4, 2, 15), (5, 3, 9)]
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_wording_shared_by_many_items_is_checked_in_parts(monkeypatch):
+    rng = random.Random(6)
+    shared = [f"s{i}" for i in range(12)]
+    items = [shared + [f"t{rng.randint(0, 5000)}" for _ in range(10)] for _ in range(60)]
+    texts = [" ".join(items[7] + shared * 3).encode(), b"", " ".join(items[50]).encode()]
+    hashed = [(k, leaks.hash_words(*leaks.find_words([" ".join(w).encode()], leaks.WORD_BYTES)[:3])) for k, w in enumerate(items)]
+    monkeypatch.setattr(leaks, "COMPARED_TOKENS", 100)
+    found = leaks.overlaps(leaks.seed_index(hashed), texts, 0.8)
+    assert sorted(zip(*(x.tolist() for x in found))) == [(0, 7, 22), (2, 50, 22)]

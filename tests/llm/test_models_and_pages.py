@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from bimarts.llm import language, quality
 from bimarts.llm.licences import PHRASES, TEMPLATES, scan_licences, words_of
 from bimarts.llm.quotes import link_quotes
@@ -40,8 +38,8 @@ def test_language_of_held_out_texts(spark):
     found = {r.doc_id: r for r in language.predict(docs, language.fit(docs.filter("doc_id < 150"))).collect()}
     assert all(found[i].lang_pred == x for i, _, x in rows if i >= 150)
     assert found[900].lang_pred == found[901].lang_pred == "und" and not found[901].accepted
-    with pytest.raises(ValueError):
-        language.fit(docs.limit(0))
+    untaught = language.predict(docs, language.fit(docs.limit(0))).collect()
+    assert len(untaught) == len(found) and {(r.lang_pred, r.score, r.accepted) for r in untaught} == {("und", 0.0, False)}
 
 
 def test_quality_grades_of_held_out_texts(spark):
@@ -61,6 +59,7 @@ def test_quality_grades_of_held_out_texts(spark):
     assert means == sorted(means)
     odd = spark.createDataFrame([(1, None), (1, None), (2, "")], "doc_id long, text string")
     assert quality.rate(odd, model).filter("p_top between 0 and 1").count() == 3
+    assert quality.rate(odd, quality.fit(docs.limit(0), docs.select("doc_id", "grade"))).filter("p_top = 0.5").count() == 3
 
 
 def test_page_text_keeps_articles_and_drops_what_the_site_repeats(spark):

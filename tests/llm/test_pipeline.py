@@ -32,4 +32,5 @@ def test_stages_take_repeated_unnamed_and_missing_rows(spark, folder):
     odd = few.union(few).union(few.withColumn("doc_id", F.lit(None).cast("long"))).union(given.limit(1).withColumn("text", F.lit(None).cast("string")))
     for _, stage in corpus_pipeline.STAGES[1:]:
         assert stage(spark, odd, folder).count() >= 1
+    for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, given.limit(0), folder).count() == 0
