@@ -31,9 +31,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of every group of near copies."""
-    found = near_duplicates(docs, shingle=3, distance=2)
-    chosen = found.filter("doc_id = component_id").select("doc_id")
-    return docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.filter("doc_id is null"))
+    rows = near_duplicates(docs, shingle=3, distance=2).filter("doc_id is not null")
+    ids = rows.groupBy("doc_id").agg(F.expr("bool_or(doc_id = component_id)").alias("chosen"), F.count("*").alias("times"))
+    # Written down, both lists have a known size: Spark broadcasts them while they are small, and the texts stay in place.
+    ids = stored(ids.filter("not chosen or times > 1"), "copies")
+    repeated = stored(ids.filter("chosen").select("doc_id"), "repeated-ids")
+    kept = docs.join(ids.filter("not chosen"), "doc_id", "left_anti")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").union(once).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +51,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which no benchmark item stands."""
-    leaks = find_leaks(docs, read(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    leaks = stored(find_leaks(docs, read(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "leaking-documents")
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
