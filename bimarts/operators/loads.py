@@ -109,27 +109,30 @@ def eligible_courses(
     """Per user, the catalogue courses not taken (any status) strictly before ``before``.
 
     ``before`` defaults to the user's ``registered_at``.  The result is by
-    definition users times catalogue, so the catalogue (size-checked) is
-    broadcast and every user row is expanded on its own task.
+    definition users times catalogue.  Each user meets the catalogue as one
+    row, with the earliest enrollment in every course taken, and is expanded
+    last.
     """
     before = before if before is not None else F.col("registered_at")
     regs = users.where(F.col("registered_at").isNotNull()).select(
         F.col("id").alias("user_id"), before.alias("_before")
     )
-    catalogue = courses.select(F.col("id").alias("course_id")).distinct()
-    pairs = regs.crossJoin(catalogue)
+    catalogue = courses.agg(F.collect_set("id").alias("_catalogue"))
     # An enrollment strictly before the cut exists exactly when the earliest
     # one is; reducing to (user, course, earliest) first keeps a user with
-    # very many enrollments to one row per course and task in the join.
-    earliest = (
+    # very many enrollments to one row per course and task.
+    taken = (
         enrollments.where(F.col("user_id").isNotNull() & F.col("course_id").isNotNull())
         .groupBy("user_id", "course_id")
         .agg(F.min("enrolled_at").alias("_first"))
+        .groupBy("user_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("course_id", "_first"))).alias("_firsts"))
     )
-    taken = earliest.join(regs, "user_id", "inner").where(F.col("_first") < F.col("_before")).select(
-        "user_id", "course_id"
+    free = F.filter(
+        "_catalogue", lambda c: ~F.coalesce(F.try_element_at("_firsts", c) < F.col("_before"), F.lit(False))
     )
-    return pairs.join(taken, ["user_id", "course_id"], "left_anti").select("user_id", "course_id")
+    per_user = regs.join(taken, "user_id", "left").crossJoin(F.broadcast(catalogue))
+    return per_user.select("user_id", F.explode(free).alias("course_id"))
 
 
 def latest_per_key(rows: DataFrame, key: str, order: str, values: list[str], earliest: bool = False) -> DataFrame:

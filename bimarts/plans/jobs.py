@@ -17,6 +17,7 @@ from bimarts.operators import funnel as funnel_ops
 from bimarts.operators import loads
 from bimarts.operators import payers
 from bimarts.operators import payments as payment_ops
+from bimarts.operators import profiles
 from bimarts.operators import propensity
 from bimarts.operators import quality
 from bimarts.operators import registration as registration_ops
@@ -407,6 +408,20 @@ def upsert_enrollments_from_feed(spark: SparkSession, data_dir: str) -> DataFram
     return store.table("enrollments", schemas.ENROLLMENT_VALUES).write(merged)
 
 
+def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per user: origin, age band, trials, payments, revenue and first and last times."""
+    store = _store(spark, data_dir, "user_profiles")
+    tables = [_t(spark, data_dir, name) for name in ("users", "enrollments", "courses", "sources")]
+    return store.table("user_profiles", schemas.USER_PROFILES).write(profiles.user_profiles(*tables))
+
+
+def user_history_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each user's attributes, as the feed corrects them."""
+    store = _store(spark, data_dir, "user_history_from_feed")
+    history = profiles.user_history(_t(spark, data_dir, "users"), _t(spark, data_dir, "incoming_users"))
+    return store.table("user_history", schemas.USER_HISTORY).write(history)
+
+
 # --- ingest -----------------------------------------------------------------------------------
 
 

@@ -98,6 +98,25 @@ ROW_COUNT_AUDIT = _struct(("id", _INT), ("users_row_count", _LONG), ("enrollment
 QUARANTINE = _struct(("table_name", _STR), ("batch_day", _DATE), ("id", _LONG), ("reason", _STR))
 
 # Raw and dimension tables by the name they are stored under.
+USER_PROFILES = _struct(
+    ("user_id", _LONG),
+    ("registered_at", _TS),
+    ("city_id", _INT),
+    ("source", T.StringType()),
+    ("age_group", T.StringType()),
+    ("enrollments", _LONG),
+    ("trials", _LONG),
+    ("payments", _LONG),
+    ("paid_courses", _LONG),
+    ("revenue", T.DecimalType(22, 2)),
+    ("first_trial_at", _TS),
+    ("first_paid_at", _TS),
+    ("last_enrolled_at", _TS),
+)
+USER_HISTORY = _struct(
+    ("id", _LONG), ("version", _INT), ("valid_from", _DATE), ("valid_to", _DATE), *[(f.name, f.dataType) for f in USERS.fields[1:5]]
+)
+
 RAW_TABLES: dict[str, T.StructType] = {
     "users": USERS,
     "enrollments": ENROLLMENTS,
