@@ -19,7 +19,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from bimarts import schemas
+from bimarts.operators import funnel as funnel_ops
 from bimarts.operators import loads
+from bimarts.operators import payments as payment_ops
+from bimarts.operators import registration as registration_ops
+from bimarts.operators import retention as retention_ops
 from bimarts.plans import ingest, marts
 from bimarts.sources.store import Store
 
@@ -78,3 +82,53 @@ def daily_refresh(store: Store, day: dt.date, as_of: dt.date | None = None, forc
     steps.append(("publish funnel", "bi/funnel", marts.publish_funnel(funnel_mart.read(), funnel_bi).count()))
     steps.append(("publish retention", "bi/retention", marts.publish_retention(retention_mart.read(), retention_bi).count()))
     return spark.createDataFrame(steps, "step string, target string, row_count bigint")
+
+
+def replay_days(store: Store, days: list[dt.date]) -> None:
+    """Catch up on several batch days in order, refreshing after each only the marts it can have changed.
+
+    A day that the ingest guard blocks changes no mart.  After a loaded day,
+    registrations and payments are loaded from their marks; the funnel is
+    rebuilt only if registrations had a new day, retention only if payments
+    had.  Refreshed marts are published at once.
+    """
+    courses, sources, calendar = store.dim("courses"), store.dim("sources"), store.dim("calendar")
+    tables = mart_tables(store)
+    for day in days:
+        if not ingest.run_ingest_day(store, store.dim("incoming_users"), store.dim("incoming_enrollments"), day)[0]:
+            continue
+        users, enrollments = store.raw("users"), store.raw("enrollments")
+        mart, serving = tables[REGISTRATION]
+        if loads.first_new_date(users, "registered_at", loads.high_water_mark(mart.read(), "date")) is not None:
+            marts.publish_window(marts.registration_incremental(mart, users), serving, day)
+            mart, serving = tables[FUNNEL]
+            marts.publish_funnel(marts.funnel_refresh(mart, users, enrollments, sources), serving)
+        mart, serving = tables[PAYMENTS]
+        if loads.first_new_date(enrollments, "enrolled_at", loads.high_water_mark(mart.read(), "date")) is not None:
+            marts.publish_window(marts.payments_incremental(mart, enrollments, courses, calendar, day), serving, day)
+            mart, serving = tables[RETENTION]
+            marts.publish_retention(marts.retention_refresh(mart, users, enrollments, calendar), serving)
+
+
+def compare_with_rebuild(store: Store, last: dt.date) -> DataFrame:
+    """Per mart, how many rows differ from a full rebuild, with payments through the day ``last``.
+
+    Rows that landed late for days already loaded show up here: as
+    ``missing_rows`` of the rebuild and ``extra_rows`` of the mart.
+    """
+    users, enrollments = store.raw("users"), store.raw("enrollments")
+    calendar = store.dim("calendar")
+    rebuilt = {
+        REGISTRATION: registration_ops.registration_daily(users),
+        PAYMENTS: payment_ops.payments_daily(enrollments, store.dim("courses"), calendar, last=last),
+        FUNNEL: funnel_ops.funnel(users, enrollments, store.dim("sources")),
+        RETENTION: retention_ops.retention_matrix(users, enrollments, calendar),
+    }
+    found = []
+    for name, (mart, _) in mart_tables(store).items():
+        current, truth = mart.read(), store.table(f"rebuilt/{name}", mart.schema).write(rebuilt[name])
+        differences = truth.exceptAll(current).count(), current.exceptAll(truth).count()
+        found.append((name, current.count(), truth.count(), *differences))
+    return store.spark.createDataFrame(
+        found, "mart string, mart_rows bigint, rebuilt_rows bigint, missing_rows bigint, extra_rows bigint"
+    )

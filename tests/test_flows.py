@@ -269,3 +269,15 @@ def test_daily_chain_over_all_feed_days_equals_full_rebuild(spark, store):
     retention = tables[daily.RETENTION][0].read()
     want = retention_ops.retention_matrix(users, enrollments, store.dim("calendar"))
     assert sorted(map(str, retention.collect())) == sorted(map(str, want.collect()))
+
+
+def test_replayed_days_match_a_rebuild_but_for_rows_lost_from_a_loaded_day(spark, store):
+    daily.replay_days(store, [D(2025, 4, 10), D(2025, 4, 11), D(2025, 4, 11)])
+    found = daily.compare_with_rebuild(store, D(2025, 4, 11)).collect()
+    assert [r.mart for r in found] == ["registration", "payments", "funnel", "retention"]
+    assert all(r.mart_rows == r.rebuilt_rows > 0 and r.missing_rows == r.extra_rows == 0 for r in found)
+    mart, serving = daily.mart_tables(store)[daily.REGISTRATION]
+    assert serving.read().where(F.col("date") == D(2025, 4, 11)).count() == 1
+    kept = mart.write(mart.read().where(F.col("date") != D(2025, 4, 10)))
+    found = daily.compare_with_rebuild(store, D(2025, 4, 11)).first()
+    assert (found.mart_rows, found.missing_rows, found.extra_rows) == (kept.count(), 1, 0)
