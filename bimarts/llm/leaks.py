@@ -36,7 +36,7 @@ def find_leaks(
 ) -> DataFrame:
     """Pairs ``doc_id``, ``item_id`` with the number of agreeing tokens and their ``share`` of the item.
 
-    Tokens are runs of letters and digits, A-Z as lower case.  An item leaks
+    Tokens are runs of letters and digits, compared without regard to case.  An item leaks
     into a document if, at one alignment without insertions, at least
     ``agree`` of all its tokens stand in the document.  Items shorter than a
     mask are found by all their tokens together; those of fewer than ``least``
@@ -59,7 +59,7 @@ def _parts(items: DataFrame, least: int) -> Iterator[dict]:
     """Hashed benchmark items in parts of about PART_TOKENS tokens, read one partition at a time."""
     held, size = [], 0
     for row in items.toLocalIterator():
-        data, starts, ends, _ = find_words([(row.text or "").encode().lower()], WORD_BYTES)
+        data, starts, ends, _ = find_words([fold((row.text or "").encode())], WORD_BYTES)
         if len(starts) < least:
             continue
         held.append((row.item_id, hash_words(data, starts, ends)))
@@ -71,6 +71,11 @@ def _parts(items: DataFrame, least: int) -> Iterator[dict]:
         yield seed_index(held)
 
 
+def fold(text: bytes) -> bytes:
+    """A UTF-8 text without differences of case, accented letters included."""
+    return text.lower() if text.isascii() else text.decode(errors="replace").casefold().encode()
+
+
 def seeds(tokens: np.ndarray, mask: str) -> np.ndarray:
     """The hash of the open positions of ``mask`` at every token."""
     n = max(0, len(tokens) - len(mask) + 1)
@@ -106,7 +111,7 @@ def _finder(shared, agree: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for chunk, texts in text_chunks(batches):
-            doc, item, matches = overlaps(index, [t.lower() for t in texts], agree)
+            doc, item, matches = overlaps(index, [fold(t) for t in texts], agree)
             ids = chunk.column("doc_id").take(pa.array(doc))
             items = pa.array(index["ids"][item], pa.int64())
             share = pa.array(matches / index["counts"][item], pa.float64())

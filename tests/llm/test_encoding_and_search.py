@@ -71,6 +71,13 @@ def test_leaks_survive_substitutions_and_nothing_else_is_found(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_in_capitals_with_accents_are_found(spark):
+    item = "el niño pidió más café según la canción y después cantó über die straße où l'été était déjà là"
+    docs = spark.createDataFrame([(1, f"Hoy: {item.upper()}!"), (2, item)], "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame([(7, item.capitalize())], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.share) for r in found.collect()) == [(1, 7, 1.0), (2, 7, 1.0)]
+
+
 def test_wording_shared_by_many_items_is_checked_in_parts(monkeypatch):
     rng = random.Random(6)
     shared = [f"s{i}" for i in range(12)]
