@@ -41,9 +41,9 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 50th vector, the five others of the largest inner product, in whole 256ths."""
-    vectors = read(spark, data_dir, "embeddings").select(
-        "vec_id", F.expr("transform(embedding, x -> cast(floor(256 * cast(x as double)) as double))").alias("vector")
-    )
+    # floor() makes numbers of NaN and infinity, so these become NULL first.
+    whole = "transform(embedding, x -> if(abs(x) < double('infinity'), cast(floor(256 * cast(x as double)) as double), null))"
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", F.expr(whole).alias("vector"))
     return top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
 
 

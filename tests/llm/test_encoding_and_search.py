@@ -9,6 +9,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from bimarts.llm import leaks
+from bimarts.llm.jobs import exact_top_k
 from bimarts.llm.leaks import find_leaks
 from bimarts.llm.nearest import top_k
 from bimarts.llm.pieces import decode_ids, encode, encode_texts, load_model
@@ -52,6 +53,14 @@ def test_top_k_equals_sorting_all_scores(spark):
     assert got == sorted(expected)
 
 
+def test_top_k_job_leaves_out_vectors_that_are_not_finite(spark, tmp_path):
+    odd = [(50, [float("nan"), 1.0]), (51, [float("inf"), 1.0]), (52, [1.0, float("-inf")]), (53, [None, 1.0]), (54, None)]
+    rows = [(0, [1.0, 0.5]), (1, [0.5, 0.5]), (2, [-1.0, 0.25])] + odd
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    got = sorted(tuple(r) for r in exact_top_k(spark, str(tmp_path)).collect())
+    assert got == [(0, 1, 1, 256 * 128 + 128 * 128), (0, 2, 2, -256 * 256 + 128 * 64)]
+
+
 def test_leaks_survive_substitutions_and_nothing_else_is_found(spark):
     rng = random.Random(4)
 
