@@ -1,10 +1,11 @@
-"""Finding benchmark items in a corpus by spaced-seed hashes.
+"""Finding benchmark items in a corpus by hashes of short runs of tokens.
 
-A seed is a fixed mask over a run of tokens: the tokens at its open positions
-are hashed, the others are ignored.  Two passages that differ in a few
-substituted tokens still share a seed wherever the differences fall on ignored
-positions.  Around each shared seed the item is laid over the document and the
-tokens that agree are counted.
+If k of an item's n tokens are changed, the others stand in at most k + 1 runs,
+and the longest of these has at least (n - k) / (k + 1) tokens.  Hashes of runs
+of that length, the seeds, therefore meet every passage that differs from an
+item in no more tokens than allowed, wherever the differences are.  Around each
+shared seed the item is laid over the document and the tokens that agree are
+counted.
 
 The seeds of the benchmark are sorted arrays that every task gets.  They are
 sent in parts of a fixed size, one pass over the documents per part, so a
@@ -20,12 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bimarts.llm.text import WORD_BYTES, find_words, hash_words, mix, text_chunks
+from bimarts.llm.text import WORD_BYTES, find_words, hash_windows, hash_words, text_chunks
 
-# Each mask spans 11 tokens and reads 7 of them.  Together they meet every passage of 11 or more
-# tokens of which one in any 11 is substituted, and most passages with two.
-MASKS = ("11101100101", "11010011011", "10110110011", "11001101101")
-# Benchmark tokens sent to the tasks at once; each takes about 50 bytes with its seeds.
+# Benchmark tokens sent to the tasks at once; each takes about 40 bytes with its seeds.
 PART_TOKENS = 1_000_000
 # Tokens compared at once when alignments are checked; wording that many items share makes many alignments.
 COMPARED_TOKENS = 1 << 22
@@ -38,15 +36,14 @@ def find_leaks(
 
     Tokens are runs of letters and digits, compared without regard to case.  An item leaks
     into a document if, at one alignment without insertions, at least
-    ``agree`` of all its tokens stand in the document.  Items shorter than a
-    mask are found by all their tokens together; those of fewer than ``least``
-    tokens prove nothing and are not looked for.  NULL and empty texts hold no
+    ``agree`` of all its tokens stand in the document.  Items of fewer than
+    ``least`` tokens prove nothing and are not looked for.  NULL and empty texts hold no
     leak, and a repeated document or item id is reported once.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     found = None
-    for part in _parts(items, least):
+    for part in _parts(items, least, agree):
         shared = docs.sparkSession.sparkContext.broadcast(part)
         own = rows.mapInArrow(_finder(shared, agree), "doc_id long, item_id long, n_agree long, share double")
         found = own if found is None else found.union(own)
@@ -55,7 +52,7 @@ def find_leaks(
     return found.groupBy("doc_id", "item_id").agg(F.max("n_agree").alias("n_agree"), F.max("share").alias("share"))
 
 
-def _parts(items: DataFrame, least: int) -> Iterator[dict]:
+def _parts(items: DataFrame, least: int, agree: float) -> Iterator[dict]:
     """Hashed benchmark items in parts of about PART_TOKENS tokens, read one partition at a time."""
     held, size = [], 0
     for row in items.toLocalIterator():
@@ -65,10 +62,10 @@ def _parts(items: DataFrame, least: int) -> Iterator[dict]:
         held.append((row.item_id, hash_words(data, starts, ends)))
         size += len(starts)
         if size >= PART_TOKENS:
-            yield seed_index(held)
+            yield seed_index(held, agree)
             held, size = [], 0
     if held:
-        yield seed_index(held)
+        yield seed_index(held, agree)
 
 
 def fold(text: bytes) -> bytes:
@@ -76,35 +73,34 @@ def fold(text: bytes) -> bytes:
     return text.lower() if text.isascii() else text.decode(errors="replace").casefold().encode()
 
 
-def seeds(tokens: np.ndarray, mask: str) -> np.ndarray:
-    """The hash of the open positions of ``mask`` at every token."""
-    n = max(0, len(tokens) - len(mask) + 1)
-    value = np.full(n, len(mask), np.uint64)
-    for place, open_ in enumerate(mask):
-        if open_ == "1":
-            value = value * np.uint64(0x9E3779B97F4A7C15) + tokens[place : place + n]
-    return mix(value)
+def needed(counts: np.ndarray, agree: float) -> np.ndarray:
+    """The fewest tokens that are the share ``agree`` of ``counts``."""
+    return np.ceil(agree * np.asarray(counts) - 1e-9).astype(np.int64)
 
 
-def seed_index(items: list[tuple[int, np.ndarray]]) -> dict:
-    """For every mask, the sorted seeds of all items and the tokens where they start."""
+def unbroken(counts: np.ndarray, agree: float) -> np.ndarray:
+    """The length that the longest run of agreeing tokens has at least, if the share ``agree`` of them do."""
+    kept = needed(counts, agree)
+    return np.maximum(1, -(-kept // (counts - kept + 1)))
+
+
+def seed_index(items: list[tuple[int, np.ndarray]], agree: float = 0.8) -> dict:
+    """For every length of seeds, the sorted seeds of the items that need it and the tokens where they start."""
     ids = np.array([i if i is not None else -1 for i, _ in items], np.int64)
     tokens, counts = np.concatenate([t for _, t in items]), np.array([len(t) for _, t in items])
     first = np.cumsum(counts) - counts
     item = np.repeat(np.arange(len(items)), counts)
-    masks = {}
-    for mask in [*MASKS, *("1" * int(n) for n in np.unique(counts[counts < len(MASKS[0])]))]:
-        whole = len(mask) <= np.diff(np.append(first, len(tokens)))[item] + first[item] - np.arange(len(tokens))
-        if "0" not in mask:
-            whole &= counts[item] == len(mask)
+    runs, lengths = {}, unbroken(counts, agree)
+    for length in np.unique(lengths).tolist():
+        whole = (lengths[item] == length) & (np.arange(len(tokens)) + length <= (first + counts)[item])
         starts = np.flatnonzero(whole)
-        values = seeds(tokens, mask)[starts]
+        values = hash_windows(tokens, length)[starts]
         order = np.argsort(values, kind="stable")
         # One bit per leading 20 bits rules out nearly all seeds of a document without a search.
         near = np.zeros(1 << 20, bool)
         near[values >> np.uint64(44)] = True
-        masks[mask] = values[order], starts[order], near
-    return {"ids": ids, "tokens": tokens, "first": first, "counts": counts, "item": item, "masks": masks}
+        runs[length] = values[order], starts[order], near
+    return {"ids": ids, "tokens": tokens, "first": first, "counts": counts, "item": item, "runs": runs}
 
 
 def _finder(shared, agree: float):
@@ -127,34 +123,32 @@ def overlaps(index: dict, texts: list[bytes], agree: float) -> tuple[np.ndarray,
     data, starts, ends, counts = find_words(texts, WORD_BYTES)
     tokens = hash_words(data, starts, ends)
     doc = np.repeat(np.arange(len(texts)), counts)
-    begins = []
-    for mask, (values, places, near) in index["masks"].items():
-        own = seeds(tokens, mask)
-        at = np.flatnonzero(near[own >> np.uint64(44)])
+    hits = []
+    for length, (values, places, near) in index["runs"].items():
+        own = hash_windows(tokens, length)
+        at = np.flatnonzero(near[own >> np.uint64(44)] & (doc[: len(own)] == doc[length - 1 :][: len(own)]))
         low, high = np.searchsorted(values, own[at]), np.searchsorted(values, own[at], "right")
         width = high - low
         place = places[np.repeat(low, width) + np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)]
-        item = index["item"][place]
-        begins.append(np.stack([np.repeat(at, width) - (place - index["first"][item]), item]))
-    # Each alignment of an item with the tokens is checked once; it may begin before its document does.
-    begin, item = np.unique(np.concatenate(begins, axis=1), axis=1)
-    begin, item = begin[begin + index["counts"][item] > 0], item[begin + index["counts"][item] > 0]
-    filled = np.cumsum(index["counts"][item]) // COMPARED_TOKENS
-    cuts = np.flatnonzero(np.diff(filled)) + 1
-    checked = [_agreeing(index, tokens, doc, len(texts), *part, agree) for part in zip(np.split(begin, cuts), np.split(item, cuts))]
-    return tuple(np.concatenate(x) for x in zip(*checked))
-
-
-def _agreeing(index: dict, tokens: np.ndarray, doc: np.ndarray, n_texts: int, begin: np.ndarray, item: np.ndarray, agree: float):
-    """Texts, items and agreeing tokens of the alignments (token, item) that reach ``agree``."""
+        item, at = index["item"][place], np.repeat(at, width)
+        hits.append(np.stack([item, doc[at], at - (place - index["first"][item])]))
+    # Each alignment of an item with a document is checked once; it may begin before its document does.
+    item, own, begin = np.unique(np.concatenate(hits, axis=1), axis=1)
+    cuts = np.flatnonzero(np.diff(np.cumsum(index["counts"][item]) // COMPARED_TOKENS)) + 1
+    parts = zip(*(np.split(x, cuts) for x in (item, own, begin)))
+    matches = np.concatenate([_agreeing(index, tokens, doc, *part) for part in parts])
+    enough = matches >= needed(index["counts"][item], agree)
+    return own[enough], item[enough], matches[enough]
+
+
+def _agreeing(index: dict, tokens: np.ndarray, doc: np.ndarray, item: np.ndarray, own: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """How many tokens of each item agree with its document, if it is laid over the tokens from ``begin`` on."""
     width = index["counts"][item]
-    step = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
-    there, wanted = np.repeat(begin, width) + step, np.repeat(index["first"][item], width) + step
-    inside = (there >= 0) & (there < len(tokens))
-    same = inside & (tokens[np.where(inside, there, 0)] == index["tokens"][wanted]) if len(tokens) else inside
-    # Agreeing tokens count for the document they stand in.
-    pair = np.repeat(np.arange(len(item)), width)[same] * n_texts + doc[there[same]]
-    pair, matches = np.unique(pair, return_counts=True)
-    pair, own = pair // max(1, n_texts), pair % max(1, n_texts)
-    enough = matches >= agree * index["counts"][item[pair]]
-    return own[enough], item[pair[enough]], matches[enough]
+    first = np.cumsum(width) - width
+    step = np.arange(width.sum()) - np.repeat(first, width)
+    there = np.repeat(begin, width) + step
+    place = np.clip(there, 0, len(tokens) - 1)
+    same = (there == place) & (doc[place] == np.repeat(own, width))
+    same &= tokens[place] == index["tokens"][np.repeat(index["first"][item], width) + step]
+    total = np.append(0, np.cumsum(same))
+    return total[first + width] - total[first]

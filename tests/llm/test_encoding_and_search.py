@@ -2,6 +2,7 @@
 
 import os
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -87,6 +88,24 @@ def test_leaks_in_capitals_with_accents_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.share) for r in found.collect()) == [(1, 7, 1.0), (2, 7, 1.0)]
 
 
+def _found(item, bodies):
+    """The bodies in which ``item`` is found, with the agreeing words."""
+    index = leaks.seed_index([(1, leaks.hash_words(*leaks.find_words([" ".join(item).encode()], leaks.WORD_BYTES)[:3]))])
+    places, _, matches = leaks.overlaps(index, [" ".join(["a", *body, "z"]).encode() for body in bodies], 0.8)
+    return dict(zip(places.tolist(), matches.tolist()))
+
+
+def test_a_fifth_of_the_words_may_be_substituted_anywhere():
+    for n in [*range(8, 21), 30, 59, 200]:
+        item, most = [f"w{i}" for i in range(n)], n // 5
+        if n <= 20:
+            swaps = list(combinations(range(n), most))
+        else:
+            swaps = [range(first, n, 5)[:most] for first in range(5)] + [random.Random(i).sample(range(n), most) for i in range(300)]
+        found = _found(item, [["x" if i in swap else w for i, w in enumerate(item)] for swap in map(set, swaps)])
+        assert found == dict.fromkeys(range(len(swaps)), n - most)
+
+
 def test_wording_shared_by_many_items_is_checked_in_parts(monkeypatch):
     rng = random.Random(6)
     shared = [f"s{i}" for i in range(12)]
