@@ -5,7 +5,7 @@ and the longest of these has at least (n - k) / (k + 1) tokens.  Hashes of runs
 of that length, the seeds, therefore meet every passage that differs from an
 item in no more tokens than allowed, wherever the differences are.  Around each
 shared seed the item is laid over the document and the tokens that agree are
-counted.
+counted; where words were added or left out, the two are aligned with gaps.
 
 The seeds of the benchmark are sorted arrays that every task gets.  They are
 sent in parts of a fixed size, one pass over the documents per part, so a
@@ -25,6 +25,9 @@ from bimarts.llm.text import WORD_BYTES, find_words, hash_windows, hash_words, t
 
 # Benchmark tokens sent to the tasks at once; each takes about 40 bytes with its seeds.
 PART_TOKENS = 1_000_000
+# A document that quotes a part of an item leaks it from this many tokens on, of which the wanted share agrees.
+# With four fifths that is any 13 tokens in a row.
+PART = 16
 # Tokens compared at once when alignments are checked; wording that many items share makes many alignments.
 COMPARED_TOKENS = 1 << 22
 
@@ -35,8 +38,9 @@ def find_leaks(
     """Pairs ``doc_id``, ``item_id`` with the number of agreeing tokens and their ``share`` of the item.
 
     Tokens are runs of letters and digits, compared without regard to case.  An item leaks
-    into a document if, at one alignment without insertions, at least
-    ``agree`` of all its tokens stand in the document.  Items of fewer than
+    into a document that holds all of it, with at most the share 1 - ``agree``
+    of its tokens substituted, added or left out, or that quotes a part: PART
+    tokens of which the share ``agree`` stand in place.  Items of fewer than
     ``least`` tokens prove nothing and are not looked for.  NULL and empty texts hold no
     leak, and a repeated document or item id is reported once.
     """
@@ -91,6 +95,7 @@ def seed_index(items: list[tuple[int, np.ndarray]], agree: float = 0.8) -> dict:
     first = np.cumsum(counts) - counts
     item = np.repeat(np.arange(len(items)), counts)
     runs, lengths = {}, unbroken(counts, agree)
+    lengths = np.where(counts > PART, np.minimum(lengths, unbroken(PART, agree)), lengths)
     for length in np.unique(lengths).tolist():
         whole = (lengths[item] == length) & (np.arange(len(tokens)) + length <= (first + counts)[item])
         starts = np.flatnonzero(whole)
@@ -100,7 +105,7 @@ def seed_index(items: list[tuple[int, np.ndarray]], agree: float = 0.8) -> dict:
         near = np.zeros(1 << 20, bool)
         near[values >> np.uint64(44)] = True
         runs[length] = values[order], starts[order], near
-    return {"ids": ids, "tokens": tokens, "first": first, "counts": counts, "item": item, "runs": runs}
+    return {"ids": ids, "tokens": tokens, "first": first, "counts": counts, "item": item, "lengths": lengths, "runs": runs}
 
 
 def _finder(shared, agree: float):
@@ -133,16 +138,37 @@ def overlaps(index: dict, texts: list[bytes], agree: float) -> tuple[np.ndarray,
         item, at = index["item"][place], np.repeat(at, width)
         hits.append(np.stack([item, doc[at], at - (place - index["first"][item])]))
     # Each alignment of an item with a document is checked once; it may begin before its document does.
-    item, own, begin = np.unique(np.concatenate(hits, axis=1), axis=1)
-    cuts = np.flatnonzero(np.diff(np.cumsum(index["counts"][item]) // COMPARED_TOKENS)) + 1
-    parts = zip(*(np.split(x, cuts) for x in (item, own, begin)))
-    matches = np.concatenate([_agreeing(index, tokens, doc, *part) for part in parts])
-    enough = matches >= needed(index["counts"][item], agree)
-    return own[enough], item[enough], matches[enough]
-
-
-def _agreeing(index: dict, tokens: np.ndarray, doc: np.ndarray, item: np.ndarray, own: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    """How many tokens of each item agree with its document, if it is laid over the tokens from ``begin`` on."""
+    (item, own, begin), times = np.unique(np.concatenate(hits, axis=1), axis=1, return_counts=True)
+    parts = _split(index["counts"][item], item, own, begin)
+    matches, quoted = (np.concatenate(x) for x in zip(*(_agreeing(index, tokens, doc, *part, agree) for part in parts)))
+    whole = matches >= needed(index["counts"][item], agree)
+
+    # Documents without the whole item at one alignment may hold it with words added or left out.
+    pair = np.cumsum(np.append(0, (np.diff(item) != 0) | (np.diff(own) != 0)))[: len(item)]
+    left = np.flatnonzero(_enough_seeds(index, pair, item, begin, times, agree) & ~np.isin(pair, pair[whole]))
+    for n in np.unique(index["counts"][item[left]]).tolist():
+        same = left[index["counts"][item[left]] == n]
+        shift = n - int(needed(n, agree))
+        for rows in _split(np.full(len(same), 2 * shift + 1), same):
+            found = _with_gaps(index, tokens, doc, item[rows[0]], own[rows[0]], begin[rows[0]], n, shift)
+            whole[rows[0]] = found > 0
+            matches[rows[0]] = np.maximum(matches[rows[0]], found)
+
+    # The best alignment stands for its document and item.
+    found = np.flatnonzero(whole | quoted)
+    found = found[np.lexsort([-matches[found], pair[found]])]
+    found = found[np.diff(pair[found], prepend=-1) != 0]
+    return own[found], item[found], matches[found]
+
+
+def _split(sizes: np.ndarray, *columns: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """The columns in parts whose rows have about COMPARED_TOKENS as their summed ``sizes``."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // COMPARED_TOKENS)) + 1
+    return list(zip(*(np.split(x, cuts) for x in columns)))
+
+
+def _agreeing(index, tokens, doc, item, own, begin, agree) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each item agree with its document from ``begin`` on, and whether a part of it is quoted there."""
     width = index["counts"][item]
     first = np.cumsum(width) - width
     step = np.arange(width.sum()) - np.repeat(first, width)
@@ -151,4 +177,40 @@ def _agreeing(index: dict, tokens: np.ndarray, doc: np.ndarray, item: np.ndarray
     same = (there == place) & (doc[place] == np.repeat(own, width))
     same &= tokens[place] == index["tokens"][np.repeat(index["first"][item], width) + step]
     total = np.append(0, np.cumsum(same))
-    return total[first + width] - total[first]
+    starts = np.flatnonzero(step + PART <= np.repeat(width, width))
+    dense = starts[total[starts + PART] - total[starts] >= needed(PART, agree)]
+    quoted = np.bincount(np.repeat(np.arange(len(item)), width)[dense], minlength=len(item)) > 0
+    return total[first + width] - total[first], quoted
+
+
+def _enough_seeds(index, pair, item, begin, times, agree) -> np.ndarray:
+    """Whether so many seeds lie around an alignment as the whole item leaves there, each change spoiling ``length`` of them."""
+    counts, length = index["counts"][item], index["lengths"][item]
+    shift = counts - needed(counts, agree)
+    # Pairs lie so far apart that no alignment of another pair is within reach.
+    key = pair * (4 * int(counts.max(initial=0)) + int(np.ptp(begin) if len(begin) else 0) + 1) + begin
+    total = np.append(0, np.cumsum(times))
+    around = total[np.searchsorted(key, key + shift, "right")] - total[np.searchsorted(key, key - shift)]
+    return around >= counts - length + 1 - length * shift
+
+
+def _with_gaps(index, tokens, doc, item, own, begin, n: int, shift: int) -> np.ndarray:
+    """Agreeing tokens of items of ``n`` tokens that need at most ``shift`` changes near ``begin``, or 0.
+
+    Column c of the table is the alignment that begins c - ``shift`` tokens
+    after ``begin``.  A value is ``change`` for every change minus the agreeing tokens.
+    """
+    change = n + 1
+    across = np.arange(2 * shift + 1)
+    cost = np.zeros((len(item), len(across)), np.int64)
+    for i in range(n):
+        there = begin[:, None] - shift + i + across
+        place = np.clip(there, 0, len(tokens) - 1)
+        same = (there == place) & (doc[place] == own[:, None]) & (tokens[place] == index["tokens"][index["first"][item] + i][:, None])
+        left_out = np.pad(cost[:, 1:], ((0, 0), (0, 1)), constant_values=change * change) + change
+        cost = np.minimum(cost + np.where(same, -1, change), left_out)
+        # Words added to the document lead from one alignment to the next.
+        cost = np.minimum.accumulate(cost - change * across, axis=1) + change * across
+    best = cost.min(axis=1)
+    changes = -(-best // change)
+    return np.where(changes <= shift, changes * change - best, 0)

@@ -106,6 +106,16 @@ def test_a_fifth_of_the_words_may_be_substituted_anywhere():
         assert found == dict.fromkeys(range(len(swaps)), n - most)
 
 
+def test_parts_and_items_with_words_added_or_left_out_are_found():
+    for n in (15, 20, 59):
+        item = [f"w{i}" for i in range(n)]
+        bodies = [item[: n // 2] + ["x"] + item[n // 2 :], item[: n // 2] + item[n // 2 + 1 :]]
+        bodies += [["x", *item[:5], "x", "x", *item[5:9], *item[10:]], item[:7] + ["y"] * 40 + item[7:12]]
+        # An alignment without gaps is enough for the longest item in the third text.
+        assert _found(item, bodies) == {0: n, 1: n - 1, 2: n - 1 if n < 59 else 49}
+    assert _found(item, [item[7:52], item[20:33], item[20:32], item[:13], item[-13:]]) == {0: 45, 1: 13, 3: 13, 4: 13}
+
+
 def test_wording_shared_by_many_items_is_checked_in_parts(monkeypatch):
     rng = random.Random(6)
     shared = [f"s{i}" for i in range(12)]
