@@ -5,6 +5,11 @@ every element is hashed, and Spark counts on how many pages of the same host
 each hash occurs: a subtree that many pages share is the site's template and is
 deleted, whatever its tags are.  The article is what the page was written for,
 so passages that articles share stay in it.
+
+Names such as "sidebar" and forms mark text that is not the page's own, but
+sites also give such names to what surrounds a whole page.  They therefore do
+not count on elements that hold an article or, on pages without one, most of
+the text; there, only the comparison with other pages decides.
 """
 
 from __future__ import annotations
@@ -22,7 +27,7 @@ from bimarts.llm.text import stored, text_chunks
 
 # Elements that never hold text for readers, or only a site's own.
 SKIPPED = frozenset(
-    "script style template noscript head title nav footer aside form button select textarea iframe svg object menu dialog".split()
+    "script style template noscript head title nav footer aside button select textarea iframe svg object menu dialog".split()
 )
 # Elements without content of their own.
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -45,12 +50,14 @@ CLOSED_BY = {
     "th": frozenset(["td", "th", "tr"]),
     "option": frozenset(["option"]),
 }
-# Words in a class, id or role that mark notices, adverts, menus and readers' comments.
+# Words in a class, id or role that mark notices, adverts, menus and readers' comments; "no-sidebar" tells of a layout.
 NOISE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|header|menu|nav\w*|newsletter|notice|popup"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|header|menu|nav\w*|newsletter|notice|popup"
     r"|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|disqus|complementary|contentinfo)(?:$|[\s_-])",
     re.I,
 )
+# Names of headers, which belong to the text inside an article.
+HEADER = re.compile(r"(?<![^\s_-])header(?![^\s_-])", re.I)
 
 
 class _Page(HTMLParser):
@@ -60,23 +67,33 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[dict] = []
         self.blocks: list[list] = []
-        self.line: list[str] = []
+        self.line: list[tuple[str, tuple]] = []
         self.subtrees: list[int] = []
+        self.has_article = False
+        self.size = 0
 
     def handle_starttag(self, tag, attrs):
         while self.open and tag in CLOSED_BY.get(self.open[-1]["tag"], ()):
             self._close()
-        above = self.open[-1] if self.open else {"article": False, "noise": False}
+        above = self.open[-1] if self.open else {"article": False, "noise": False, "doubts": ()}
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         header = tag == "header" and not above["article"]
-        noise = above["noise"] or tag in SKIPPED or header or bool(named and NOISE.search(named) and tag not in ("html", "body", *ARTICLE))
+        noise = above["noise"] or tag in SKIPPED or header
+        telling = HEADER.sub("", named) if above["article"] else named
+        doubtful = tag == "form" or bool(telling and NOISE.search(telling) and tag not in ("html", "body", *ARTICLE))
         if tag not in INLINE:
             self._end_block()
         if tag in EMPTY:
             return
         digest = xxhash.xxh64(f"<{tag} {named}>")
         first = len(self.blocks)
-        self.open.append({"tag": tag, "noise": noise, "article": above["article"] or tag in ARTICLE, "digest": digest, "first": first})
+        element = {"tag": tag, "noise": noise, "article": above["article"] or tag in ARTICLE, "digest": digest, "first": first}
+        if tag in ARTICLE and not noise:
+            self.has_article = True
+            for around in above["doubts"]:
+                around["kept"] = True
+        element["doubts"] = (*above["doubts"], {"kept": False, "size": 0}) if doubtful else above["doubts"]
+        self.open.append(element)
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -89,13 +106,17 @@ class _Page(HTMLParser):
         if self.open:
             self.open[-1]["digest"].update(data)
         if not self.open or not self.open[-1]["noise"]:
-            self.line.append(data)
+            doubts = self.open[-1]["doubts"] if self.open else ()
+            self.line.append((data, doubts))
+            size = len("".join(data.split()))
+            self.size += size
+            for element in doubts:
+                element["size"] += size
 
     def _end_block(self):
-        text = " ".join("".join(self.line).split())
+        if any(not data.isspace() for data, _ in self.line):
+            self.blocks.append([self.line, []])
         self.line = []
-        if text:
-            self.blocks.append([text, []])
 
     def _close(self) -> str:
         element = self.open[-1]
@@ -117,8 +138,14 @@ class _Page(HTMLParser):
         while self.open:
             self._close()
         self._end_block()
+        self.blocks = [[text, inside] for line, inside in self.blocks if (text := self._own_text(line))]
         return self
 
+    def _own_text(self, line: list[tuple[str, tuple]]) -> str:
+        """The text of a block without what stands in elements that are noise by their names."""
+        most = float("inf") if self.has_article else self.size / 2
+        return " ".join("".join(data for data, doubts in line if all(x["kept"] or x["size"] >= most for x in doubts)).split())
+
 
 def parse(source: str) -> _Page:
     page = _Page()

@@ -5,7 +5,7 @@ import random
 from bimarts.llm import language, quality
 from bimarts.llm.licences import PHRASES, TEMPLATES, scan_licences, words_of
 from bimarts.llm.quotes import link_quotes
-from bimarts.llm.webpages import main_text
+from bimarts.llm.webpages import main_text, parse
 
 
 def test_licence_phrases_and_notices(spark):
@@ -74,6 +74,16 @@ def test_page_text_keeps_articles_and_drops_what_the_site_repeats(spark):
     assert got == expected + [(200, ""), (201, ""), (202, "plain text"), (202, "plain text")]
 
 
+def test_names_of_what_surrounds_a_page_do_not_empty_it():
+    story = "<article><div class='entry-header'><h1>Title</h1></div><p>Story</p><div class='share'>Share it</div></article>"
+    side = "<div class='sidebar'>Other news</div>"
+    around = ["<div class='has-sidebar'>{}</div>", "<div id='page-menu layout'>{}</div>", "<form>{}</form>", "<div class='no-sidebar'><form>{}</form></div>"]
+    for outer in around:
+        for body, text in ((story, ["Title", "Story"]), ("<p>A story without an article element</p>", ["A story without an article element"])):
+            page = parse("<body>" + outer.format(body + side) + "<form>Search</form></body>")
+            assert [block for block, _ in page.blocks] == text
+
+
 def test_replies_are_linked_through_their_quotes(spark):
     # Chat turns made up for this test.
     rows = [
