@@ -2,9 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame; all but the
 last return the columns of ``docs``.  ``run`` writes every stage's result to
-the shared checkpoint folder and hands it to the next one.  Stages expect rows
-with distinct ids.  If an id is repeated, the near-copy stage keeps one of its
-rows; rows without an id pass that stage and the next ones unchanged.
+the shared checkpoint folder and hands it to the next one.  Ids may be repeated
+or missing: stages that drop rows know them by a hash of their id and text.
 """
 
 from __future__ import annotations
@@ -29,16 +28,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.rate(docs, model).filter("p_top >= 0.5").select(docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key``, which only rows of the same id and text share."""
+    return docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+
+
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of every group of near copies."""
-    rows = near_duplicates(docs, shingle=3, distance=2).filter("doc_id is not null")
-    ids = rows.groupBy("doc_id").agg(F.expr("bool_or(doc_id = component_id)").alias("chosen"), F.count("*").alias("times"))
+    keyed = with_row_key(docs)
+    rows = stored(keyed.groupBy("row_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("times")), "row-keys")
+    groups = near_duplicates(keyed, shingle=3, distance=2, key="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("smallest")
+    chosen = stored(groups.join(rows, "row_key").groupBy("component_id").agg(smallest).select("smallest.row_key"), "chosen")
     # Written down, both lists have a known size: Spark broadcasts them while they are small, and the texts stay in place.
-    ids = stored(ids.filter("not chosen or times > 1"), "copies")
-    repeated = stored(ids.filter("chosen").select("doc_id"), "repeated-ids")
-    kept = docs.join(ids.filter("not chosen"), "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").union(once).select(docs.columns)
+    copies = stored(rows.join(chosen, "row_key", "left_anti").select("row_key"), "copies")
+    repeated = stored(rows.filter("times > 1").join(chosen, "row_key", "left_semi").select("row_key"), "repeated-rows")
+    kept = keyed.join(copies, "row_key", "left_anti")
+    once = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return kept.join(repeated, "row_key", "left_anti").union(once).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +58,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which no benchmark item stands."""
-    leaks = stored(find_leaks(docs, read(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "leaking-documents")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_key(docs)
+    found = find_leaks(keyed.select(F.col("row_key").alias("doc_id"), "text"), read(spark, sf_dir, "benchmark"))
+    leaks = stored(found.select(F.col("doc_id").alias("row_key")).distinct(), "leaking-documents")
+    return keyed.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,3 +34,14 @@ def test_stages_take_repeated_unnamed_and_missing_rows(spark, folder):
         assert stage(spark, odd, folder).count() >= 1
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, given.limit(0), folder).count() == 0
+
+
+def test_rows_with_repeated_or_missing_ids_are_judged_by_their_texts(spark, folder):
+    item = spark.read.parquet(f"{folder}/benchmark.parquet").filter("length(text) > 100").first().text
+    texts = ["one fine day the miller left his house for good", "prices of copper fell again in the second quarter"]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[1]), (None, texts[0]), (None, item), (None, "rain is expected all over the north")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    single = stored(corpus_pipeline.keep_one_copy(spark, docs, folder), "stage")
+    assert sorted(map(tuple, single.collect()), key=str) == sorted([rows[0], rows[1], rows[5], rows[6]], key=str)
+    clean = corpus_pipeline.drop_leaks(spark, single, folder)
+    assert {r.text for r in clean.collect()} == {*texts, rows[6][1]}
