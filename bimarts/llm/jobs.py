@@ -11,9 +11,13 @@ from bimarts.llm import language, quality
 from bimarts.llm.leaks import find_leaks
 from bimarts.llm.licences import scan_licences
 from bimarts.llm.nearest import top_k
+from bimarts.llm.neighbours import nearest
 from bimarts.llm.pieces import encode
 from bimarts.llm.repeats import drop_repeats
+from bimarts.llm.resample import resample
 from bimarts.llm.simhash import near_duplicates
+from bimarts.llm.text import stored
+from bimarts.llm.turns import audit, digests, repair
 from bimarts.llm.webpages import main_text
 
 
@@ -92,3 +96,31 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, and its number of characters."""
     found = main_text(read(spark, data_dir, "pages"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble those of the benchmark."""
+    drawn = resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def nearest_by_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th vector, the five others of the largest cosine, found by hashing."""
+    return nearest(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def conversation_repair(turns: DataFrame, named: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns, for every conversation of ``named``.
+
+    Conversations without a turn have no faults, no edits and the digest of an empty text.
+    """
+    audits = stored(audit(turns), "conversation-audits")
+    hashed = digests(repair(turns, audits))
+    counts = [c for c in audits.columns if c not in ("conv_id", "audit")]
+    # One aggregate brings the three together; a conversation has one row of its own in each.
+    parts = named.select("conv_id").distinct().unionByName(audits, allowMissingColumns=True).unionByName(hashed, allowMissingColumns=True)
+    return parts.groupBy("conv_id").agg(
+        *[F.coalesce(F.max(c), F.lit(0).cast("long")).alias(c) for c in counts],
+        F.coalesce(F.max("audit"), F.lit("")).alias("audit"),
+        F.coalesce(F.max("sha256"), F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
