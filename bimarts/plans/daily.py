@@ -36,10 +36,10 @@ RETENTION = "retention"
 def mart_tables(store: Store) -> dict:
     """The four marts (``cdm``) and their serving copies (``bi``) in a store."""
     return {
-        REGISTRATION: (store.table("cdm/registration", schemas.REGISTRATION_MART),
-                       store.table("bi/registration", schemas.REGISTRATION_MART)),
-        PAYMENTS: (store.table("cdm/payments", schemas.PAYMENTS_MART),
-                   store.table("bi/payments", schemas.PAYMENTS_MART)),
+        REGISTRATION: (store.table("cdm/registration", schemas.REGISTRATION_MART, "date"),
+                       store.table("bi/registration", schemas.REGISTRATION_MART, "date")),
+        PAYMENTS: (store.table("cdm/payments", schemas.PAYMENTS_MART, "date"),
+                   store.table("bi/payments", schemas.PAYMENTS_MART, "date")),
         FUNNEL: (store.table("cdm/funnel", schemas.FUNNEL_MART), store.table("bi/funnel", schemas.FUNNEL_MART)),
         RETENTION: (store.table("cdm/retention", schemas.RETENTION_MART),
                     store.table("bi/retention", schemas.RETENTION_SERVING)),

@@ -22,7 +22,7 @@ from bimarts.operators import propensity
 from bimarts.operators import quality
 from bimarts.operators import registration as registration_ops
 from bimarts.operators import retention as retention_ops
-from bimarts.plans import daily, ingest, marts
+from bimarts.plans import daily, funnel_state, ingest, marts
 from bimarts.sources.store import Store, new_run_dir
 from bimarts.sources.tables import read_table
 
@@ -437,6 +437,13 @@ def ingest_replay_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_days(store, store.dim("incoming_users"), store.dim("incoming_enrollments"), FEED_DAYS)
 
 
+def funnel_incremental_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel after each feed day, moved on by the day's new rows alone."""
+    store = _store(spark, data_dir, "funnel_incremental_replay")
+    funnel_state.start(store)
+    return funnel_state.replay(store, FEED_DAYS)
+
+
 # --- mart loads and publication ---------------------------------------------------------------
 
 

@@ -89,12 +89,26 @@ FUNNEL_MART = _struct(
     ("cv_from_reg", _RATE),
 )
 
+# What is known of each user's stages, and the counts that follow from it.
+FUNNEL_USERS = _struct(
+    ("user_id", _LONG), ("source_id", _INT), ("is_user", T.BooleanType()), ("had_trial", T.BooleanType()), ("had_paid", T.BooleanType())
+)
+FUNNEL_COUNTS = _struct(
+    ("overall", T.BooleanType()), ("source", _STR), *[(c, _LONG) for c in ("registered", "trial", "trial_and_paid", "paid")]
+)
+
 RETENTION_MART = _struct(("cohort_week", _DATE), *[(f"week_{k}", _RATE) for k in range(6)])
 
 RETENTION_SERVING = _struct(("cohort_week", _DATE), *[(f"week_{k}", T.DoubleType()) for k in range(6)])
 
 ROW_COUNT_AUDIT = _struct(("id", _INT), ("users_row_count", _LONG), ("enrollments_row_count", _LONG))
 
+# Landing time up to which a mart is known to count all rows, and the dates restated after late rows.
+LANDING_MARKS = _struct(("mart", _STR), ("landed_until", _TS))
+RESTATEMENTS = _struct(
+    ("mart", _STR), ("date", _DATE), ("old_count", _LONG), ("new_count", _LONG), ("old_revenue", _MONEY), ("new_revenue", _MONEY)
+)
+
 QUARANTINE = _struct(("table_name", _STR), ("batch_day", _DATE), ("id", _LONG), ("reason", _STR))
 
 # Raw and dimension tables by the name they are stored under.

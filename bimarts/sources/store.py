@@ -8,6 +8,9 @@ directory in place:
   directory and readers take the newest version that committed (has Spark's
   ``_SUCCESS`` marker).  A reader sees the old or the new table, never an
   empty or partial one, and a failed write is simply ignored;
+* a version that replaces only some dates of a mart is a patch,
+  ``p=NNNNNN``: readers take each date from the newest patch that names it, and
+  all others from the last complete version, whose files stay untouched;
 * an :class:`AppendLog` adds files under ``batch=<label>`` partitions, so a
   retried batch can see exactly what an earlier attempt already landed.
 
@@ -29,6 +32,7 @@ from bimarts import schemas
 from bimarts.sources.tables import read_table
 
 _VERSION_PREFIX = "v="
+_PATCH_PREFIX = "p="
 _SUCCESS = "_SUCCESS"
 
 
@@ -94,22 +98,28 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 class VersionedTable:
-    """A table whose every write is a new immutable version."""
+    """A table whose every write is a new immutable version.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    ``ordered_by`` names the date column of a mart.  Its files are then written
+    in the order of that column, so that their date ranges do not overlap and a
+    reader of a few days opens only the files that hold them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, ordered_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.ordered_by = ordered_by
 
-    def _numbers(self) -> list[int]:
-        out = []
-        for name in _child_dirs(self.spark, self.path):
-            if name.startswith(_VERSION_PREFIX) and name[len(_VERSION_PREFIX):].isdigit():
-                out.append(int(name[len(_VERSION_PREFIX):]))
-        return sorted(out)
+    def _numbers(self, prefix: str = _VERSION_PREFIX) -> list[int]:
+        names = [n for n in _child_dirs(self.spark, self.path) if n.startswith(prefix)]
+        return sorted(int(n[len(prefix) :]) for n in names if n[len(prefix) :].isdigit())
 
-    def _dir(self, number: int) -> str:
-        return f"{self.path}/{_VERSION_PREFIX}{number:06d}"
+    def _dir(self, number: int, prefix: str = _VERSION_PREFIX) -> str:
+        return f"{self.path}/{prefix}{number:06d}"
+
+    def _next_number(self) -> int:
+        return max([0, *self._numbers(), *self._numbers(_PATCH_PREFIX)]) + 1
 
     def current_version(self) -> int | None:
         """The newest version that committed; checked from the newest down, so one look usually suffices."""
@@ -118,15 +128,34 @@ class VersionedTable:
                 return number
         return None
 
+    def current_patches(self) -> list[int]:
+        """The committed patches of the current version, oldest first."""
+        after = self.current_version() or 0
+        patches = [n for n in self._numbers(_PATCH_PREFIX) if n > after]
+        return [n for n in patches if path_exists(self.spark, f"{self._dir(n, _PATCH_PREFIX)}/{_SUCCESS}")]
+
     def exists(self) -> bool:
         return self.current_version() is not None
 
     def read(self) -> DataFrame:
-        """The newest committed version, or an empty frame before the first write."""
+        """The newest committed version with its patches, or an empty frame before the first write."""
         number = self.current_version()
         if number is None:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._dir(number))
+        whole = self.spark.read.schema(self.schema).parquet(self._dir(number))
+        patches = self.current_patches()
+        return self._patched(whole, patches) if patches else whole
+
+    def _patched(self, whole: DataFrame, patches: list[int]) -> DataFrame:
+        fields = [*self.schema.fields, T.StructField("_replaced", T.BooleanType()), T.StructField("p", T.IntegerType())]
+        paths = [self._dir(n, _PATCH_PREFIX) for n in patches]
+        rows = self.spark.read.schema(T.StructType(fields)).option("basePath", self.path).parquet(*paths)
+        # One row for each date ever replaced, which is far fewer than a mart has rows.
+        newest = rows.where("_replaced").groupBy(F.col(self.ordered_by).alias("_date")).agg(F.max("p").alias("_p"))
+        same_date = F.col(self.ordered_by).eqNullSafe(F.col("_date"))
+        current = rows.where("not _replaced").join(F.broadcast(newest), same_date & (F.col("p") == F.col("_p")), "left_semi")
+        kept = whole.join(F.broadcast(newest), same_date, "left_anti")
+        return kept.unionByName(current.select(*self.schema.names))
 
     def write(self, df: DataFrame) -> DataFrame:
         """Commit ``df`` as the next version (full replacement) and return it as stored.
@@ -134,13 +163,24 @@ class VersionedTable:
         The new data is written completely before it becomes current, so the
         old state stays readable until then.
         """
-        numbers = self._numbers()
-        target = self._dir((numbers[-1] + 1) if numbers else 1)
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode("errorifexists").parquet(
-            target
-        )
+        self._save(df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]), self._dir(self._next_number()))
         return self.read()
 
+    def replace_dates(self, dates: DataFrame, df: DataFrame) -> DataFrame:
+        """Commit ``df`` as the new rows of the given ``dates`` (one column; NULL is a date of its own).
+
+        A date without rows in ``df`` becomes empty.  Nothing else is rewritten.
+        """
+        marks = dates.select(F.col(dates.columns[0]).alias(self.ordered_by), F.lit(True).alias("_replaced"))
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], F.lit(False).alias("_replaced"))
+        self._save(rows.unionByName(marks, allowMissingColumns=True), self._dir(self._next_number(), _PATCH_PREFIX))
+        return self.read()
+
+    def _save(self, df: DataFrame, target: str) -> None:
+        if self.ordered_by:
+            df = df.repartitionByRange(self.ordered_by).sortWithinPartitions(self.ordered_by)
+        df.write.mode("errorifexists").parquet(target)
+
     def append(self, df: DataFrame) -> DataFrame:
         """Commit the current rows and ``df`` together as the next version.
 
@@ -187,8 +227,8 @@ class Store:
         self.root = root.rstrip("/")
         self.base = base.rstrip("/")
 
-    def table(self, name: str, schema: T.StructType) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}", schema)
+    def table(self, name: str, schema: T.StructType, ordered_by: str | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/{name}", schema, ordered_by)
 
     def appended(self, name: str) -> AppendLog:
         return AppendLog(self.spark, f"{self.root}/raw/{name}", schemas.RAW_TABLES[name])
