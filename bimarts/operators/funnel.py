@@ -131,6 +131,21 @@ def funnel_by_registration_month(users: DataFrame, enrollments: DataFrame) -> Da
     return funnel_counts_by(monthly, enrollments, "month")
 
 
+def funnel_totals_cube(users: DataFrame, enrollments: DataFrame, sources: DataFrame) -> DataFrame:
+    """The four counts for every choice of source, city and registration month, with all subtotals.
+
+    Every user is in exactly one cell of source, city and month.  Users are
+    counted into these cells first, and only the cells are added up to the
+    other seven groupings.
+    """
+    origin = with_source_name(users.select("id", "source_id", "city_id", month_start("registered_at").alias("month")), sources)
+    keys = ["source", "city_id", "month"]
+    cells = _users_with_stages(origin, enrollments).groupBy(*keys).agg(*_stage_counts())
+    chosen = [(F.grouping(key) == 0).alias(name) for key, name in zip(keys, ["by_source", "by_city", "by_month"])]
+    totals = cells.cube(*keys).agg(*chosen, *[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+    return totals.select("by_source", "by_city", "by_month", *keys, *COUNT_COLUMNS)
+
+
 def trial_then_paid_by_source(users: DataFrame, enrollments: DataFrame, sources: DataFrame) -> DataFrame:
     """Per source name: order-blind trial-and-paid users and users who paid after a trial.
 
@@ -244,6 +259,15 @@ FROM users u LEFT JOIN st ON st.user_id = u.id
 GROUP BY 1
 """
 
+FUNNEL_TOTALS_CUBE_SQL = f"""
+SELECT grouping(source) = 0 AS by_source, grouping(city_id) = 0 AS by_city, grouping(month) = 0 AS by_month,
+       source, city_id, month, count(*) AS registered, count(*) FILTER (WHERE had_trial) AS trial,
+       count(*) FILTER (WHERE had_both) AS trial_and_paid, count(*) FILTER (WHERE had_paid) AS paid
+FROM (SELECT *, CAST(date_trunc('month', registered_at) AS DATE) AS month FROM users) u
+LEFT JOIN ({FUNNEL_USER_STAGES_SQL}) stages ON stages.user_id = u.id LEFT JOIN sources ON sources.id = u.source_id
+GROUP BY CUBE (source, city_id, month)
+"""
+
 TRIAL_THEN_PAID_BY_SOURCE_SQL = """
 WITH trial AS (SELECT DISTINCT user_id FROM enrollments WHERE payment_status = 'free_trial'),
 paid AS (SELECT DISTINCT user_id FROM enrollments WHERE payment_status = 'paid'),

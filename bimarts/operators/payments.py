@@ -125,6 +125,30 @@ def revenue_monthly_by_course(enrollments: DataFrame, courses: DataFrame) -> Dat
     )
 
 
+def revenue_restatements(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
+    """How each month's payments and revenue grew as payments landed, by the month in which they became known.
+
+    A payment that landed before its own month counts from that month on.  The
+    running totals go over one row per pair of months.
+    """
+    paid = distinct_enrollments(
+        enrollments.where(status_filter("payment_status", PAID) & F.col("enrolled_at").isNotNull()),
+        ["id", "course_id", "enrolled_at", "loaded_at"],
+    )
+    month = month_start("enrolled_at")
+    known = (
+        with_price(paid, courses)
+        .groupBy(month.alias("month"), F.greatest(month, month_start("loaded_at")).alias("known_month"))
+        .agg(F.count(F.lit(1)).alias("added_payments"), F.sum("price").cast("decimal(22,2)").alias("added_revenue"))
+    )
+    so_far = Window.partitionBy("month").orderBy("known_month")
+    return known.select(
+        "*",
+        F.sum("added_payments").over(so_far).alias("payments"),
+        F.sum("added_revenue").over(so_far).cast("decimal(22,2)").alias("revenue"),
+    )
+
+
 def revenue_by_source(enrollments: DataFrame, users: DataFrame, sources: DataFrame, courses: DataFrame) -> DataFrame:
     """Paying users, payments and revenue per source name of the paying user.
 
@@ -197,6 +221,19 @@ def unpriced_paid_enrollments(enrollments: DataFrame, courses: DataFrame) -> Dat
     )
 
 
+REVENUE_RESTATEMENTS_SQL = """
+WITH paid AS (
+  SELECT DISTINCT e.id, CAST(date_trunc('month', enrolled_at) AS DATE) AS month,
+         CAST(date_trunc('month', greatest(loaded_at, enrolled_at)) AS DATE) AS known_month, coalesce(price, 0) AS price
+  FROM enrollments e LEFT JOIN courses c ON c.id = e.course_id WHERE payment_status = 'paid' AND enrolled_at IS NOT NULL
+),
+steps AS (SELECT DISTINCT month, known_month FROM paid)
+SELECT s.month, s.known_month, count(*) FILTER (WHERE p.known_month = s.known_month) AS added_payments,
+       CAST(sum(price) FILTER (WHERE p.known_month = s.known_month) AS DECIMAL(22,2)) AS added_revenue,
+       count(*) AS payments, CAST(sum(price) AS DECIMAL(22,2)) AS revenue
+FROM steps s JOIN paid p ON p.month = s.month AND p.known_month <= s.known_month GROUP BY ALL
+"""
+
 _PAID_SQL = """
   SELECT DISTINCT id, user_id, course_id, enrolled_at FROM enrollments WHERE payment_status = 'paid'
 """

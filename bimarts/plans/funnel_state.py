@@ -49,29 +49,27 @@ def user_changes(users: DataFrame, enrollments: DataFrame) -> DataFrame:
     return merged(known.unionByName(stages))
 
 
-def counts_of(rows: DataFrame, sources: DataFrame, sign: int = 1) -> DataFrame:
-    """Funnel counts of user rows, per source name (stored users only) and overall, times ``sign``."""
-    named = with_source_name(rows, sources)
-    flags = [F.col("is_user"), F.col("had_trial"), F.col("had_trial") & F.col("had_paid"), F.col("had_paid")]
-    sums = [(F.count_if(flag) * sign).alias(name) for flag, name in zip(flags, COUNT_COLUMNS)]
-    per_source = named.where("is_user").groupBy("source").agg(*sums)
-    overall = rows.agg(*sums).select(F.lit(OVERALL_LABEL).alias("source"), *COUNT_COLUMNS)
-    return per_source.select(F.lit(False).alias("overall"), "*").unionByName(overall.select(F.lit(True).alias("overall"), "*"))
-
+def moved_counts(counts: DataFrame, rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """``counts`` plus those of user ``rows``, each taken ``sign`` times, per source name and overall.
 
-def _add_up(*parts: DataFrame) -> DataFrame:
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part)
+    Only stored users count for a source; overall, every enrolling user does.
+    """
+    flags = [F.col("is_user"), F.col("had_trial"), F.col("had_trial") & F.col("had_paid"), F.col("had_paid")]
+    cells = with_source_name(rows, sources).groupBy("is_user", "source").agg(
+        *[F.sum(F.when(flag, F.col("sign")).otherwise(0)).alias(name) for flag, name in zip(flags, COUNT_COLUMNS)]
+    )
+    overall = F.struct(F.lit(True).alias("overall"), F.lit(OVERALL_LABEL).alias("source"))
+    own = F.struct(F.lit(False).alias("overall"), F.col("source"))
+    targets = F.when(F.col("is_user"), F.array(own, overall)).otherwise(F.array(overall))
+    stacked = counts.unionByName(cells.select(F.inline(targets), *COUNT_COLUMNS))
     return stacked.groupBy("overall", "source").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
 
 
-def current_counts(store: Store, before: str | None = None) -> DataFrame:
-    """The latest counts (of batches before ``before``): ``overall``, ``source`` and the four counts."""
+def counts_before(store: Store, label: str) -> DataFrame:
+    """The latest counts of a batch before ``label``: ``overall``, ``source`` and the four counts."""
     rows = _counts_log(store).read()
-    rows = rows if before is None else rows.where((F.col("batch") < before) | (F.col("batch") == START))
-    order = F.when(F.col("batch") == START, "").otherwise(F.col("batch"))
-    latest = rows.agg(F.max_by("batch", order)).first()[0]
+    batches = [r.batch for r in rows.select("batch").distinct().collect()]
+    latest = max((b for b in batches if b < label), default=START)
     return rows.where(F.col("batch") == latest).drop("batch")
 
 
@@ -79,7 +77,9 @@ def start(store: Store) -> None:
     """Build the state and the first counts from the raw tables as they stand."""
     log = _users_log(store)
     log.append(user_changes(store.raw("users"), store.raw("enrollments")), START)
-    _counts_log(store).append(counts_of(log.read().drop("batch"), store.dim("sources")), START)
+    nobody = store.spark.createDataFrame([(True, OVERALL_LABEL, 0, 0, 0, 0)], schemas.FUNNEL_COUNTS)
+    rows = log.read().withColumn("sign", F.lit(1))
+    _counts_log(store).append(moved_counts(nobody, rows, store.dim("sources")), START)
 
 
 def update(store: Store, day: dt.date) -> None:
@@ -94,17 +94,22 @@ def update(store: Store, day: dt.date) -> None:
     appended = {name: store.appended(name).read().where(F.col("batch") == label) for name in ("users", "enrollments")}
     changes = reliable_checkpoint(user_changes(appended["users"], appended["enrollments"]))
     log = _users_log(store)
-    known = log.read().where(F.col("batch") != label).drop("batch")
+    recorded = log.read()
     keys = broadcast_if_small(changes.select("user_id"))
-    before = reliable_checkpoint(merged(known.join(keys, "user_id", "left_semi")))
+    before = merged(recorded.where(F.col("batch") != label).drop("batch").join(keys, "user_id", "left_semi"))
     after = merged(before.unionByName(changes))
-    if log.read().where(F.col("batch") == label).isEmpty():
+    rows = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+    moved = reliable_checkpoint(moved_counts(counts_before(store, label), rows, store.dim("sources")))
+    if recorded.where(F.col("batch") == label).isEmpty():
         log.append(changes, label)
-    sources = store.dim("sources")
-    moved = _add_up(current_counts(store, label), counts_of(before, sources, -1), counts_of(after, sources))
     _counts_log(store).append(moved, label)
 
 
+def repeat(store: Store, day: dt.date) -> None:
+    """Record for a ``day`` without new rows that the counts stayed as they were."""
+    _counts_log(store).append(counts_before(store, day.isoformat()), day.isoformat())
+
+
 def replay(store: Store, days: list[dt.date]) -> DataFrame:
     """Ingest the batch ``days`` in order and update the funnel after each.
 
@@ -112,8 +117,8 @@ def replay(store: Store, days: list[dt.date]) -> DataFrame:
     that the ingest guard blocks appends nothing and repeats the counts before it.
     """
     for day in days:
-        ingest.run_ingest_day(store, store.dim("incoming_users"), store.dim("incoming_enrollments"), day)
-        update(store, day)
+        loaded, _ = ingest.run_ingest_day(store, store.dim("incoming_users"), store.dim("incoming_enrollments"), day)
+        (update if loaded else repeat)(store, day)
     counts = _counts_log(store).read().where(F.col("batch") != START)
     return counts.select(F.col("batch").cast("date").alias("batch_day"), "overall", "source", *COUNT_COLUMNS)
 

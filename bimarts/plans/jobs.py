@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from bimarts import schemas
+from bimarts.operators import active_payers, forecast
 from bimarts.operators import funnel as funnel_ops
+from bimarts.operators import history
 from bimarts.operators import loads
 from bimarts.operators import payers
 from bimarts.operators import payments as payment_ops
@@ -22,13 +24,14 @@ from bimarts.operators import propensity
 from bimarts.operators import quality
 from bimarts.operators import registration as registration_ops
 from bimarts.operators import retention as retention_ops
-from bimarts.plans import daily, funnel_state, ingest, marts
+from bimarts.plans import corrections, daily, funnel_state, ingest, marts
 from bimarts.sources.store import Store, new_run_dir
 from bimarts.sources.tables import read_table
 
 # Parameters of the daily deployment.
 INGEST_DAY = dt.date(2025, 12, 26)
 FEED_DAYS = [dt.date(2025, 12, 25) + dt.timedelta(days=i) for i in range(7)]
+FORECAST_START = dt.date(2025, 11, 24)
 CATCH_UP_DAYS = [dt.date(2025, 6, 1) + dt.timedelta(days=i) for i in range(30)]
 
 
@@ -58,6 +61,11 @@ def registrations_weekly_by_source(spark: SparkSession, data_dir: str) -> DataFr
     return registration_ops.registrations_weekly_by_source(_t(spark, data_dir, "users"), _t(spark, data_dir, "sources"))
 
 
+def registrations_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected daily registrations of the four weeks from the forecast's start."""
+    return forecast.registrations_forecast(_t(spark, data_dir, "users"), FORECAST_START)
+
+
 # --- payments ---------------------------------------------------------------------------------
 
 
@@ -88,6 +96,17 @@ def daily_revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame
     return payment_ops.daily_revenue_running_total(payments_daily(spark, data_dir))
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's reported revenue changed afterwards, as late payments came in."""
+    return payment_ops.revenue_restatements(_t(spark, data_dir, "enrollments"), _t(spark, data_dir, "courses"))
+
+
+def revenue_by_city_at_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue by the city where the users lived when they paid."""
+    names = ("users", "incoming_users", "enrollments", "incoming_enrollments", "courses")
+    return history.revenue_by_city_at_payment(*[_t(spark, data_dir, name) for name in names])
+
+
 def top_courses_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three highest-revenue courses of each month."""
     return payment_ops.top_courses_by_month(revenue_monthly_by_course(spark, data_dir))
@@ -150,6 +169,13 @@ def funnel_by_registration_month(spark: SparkSession, data_dir: str) -> DataFram
     return funnel_ops.funnel_by_registration_month(_t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"))
 
 
+def funnel_totals_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel counts for every choice of source, city and registration month, with all subtotals."""
+    return funnel_ops.funnel_totals_cube(
+        _t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"), _t(spark, data_dir, "sources")
+    )
+
+
 def trial_then_paid_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid-after-trial users next to the order-blind count per source."""
     return funnel_ops.trial_then_paid_by_source(
@@ -287,6 +313,19 @@ def approx_payment_latency_quantiles(spark: SparkSession, data_dir: str) -> Data
     )
 
 
+def payers_by_week_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact paying users of every range of weeks, from stored weekly bitmaps."""
+    weekly = _store(spark, data_dir, "payers_by_week_range").table("cdm/weekly_payers", schemas.WEEKLY_PAYERS)
+    return active_payers.payers_by_week_range(weekly.write(active_payers.weekly_payer_bitmaps(_t(spark, data_dir, "enrollments"))))
+
+
+def rolling_active_payers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated paying users of the last 7 and 30 days, from stored daily sketches."""
+    daily_payers = _store(spark, data_dir, "rolling_active_payers").table("cdm/daily_payers", schemas.DAILY_PAYERS)
+    sketches = daily_payers.write(active_payers.daily_payer_sketches(_t(spark, data_dir, "enrollments")))
+    return active_payers.rolling_active_payers(sketches, _t(spark, data_dir, "calendar"))
+
+
 def payment_propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed log-odds score of paying within 28 days, learned from earlier users."""
     return propensity.payment_propensity_scores(_t(spark, data_dir, "users"), _t(spark, data_dir, "enrollments"))
@@ -422,6 +461,11 @@ def user_history_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table("user_history", schemas.USER_HISTORY).write(history)
 
 
+def enrollment_status_by_feed_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment statuses after each feed day, from a log of the delivered corrections."""
+    return corrections.replay_corrections(_store(spark, data_dir, "enrollment_status_by_feed_day"))
+
+
 # --- ingest -----------------------------------------------------------------------------------
 
 

@@ -109,6 +109,10 @@ RESTATEMENTS = _struct(
     ("mart", _STR), ("date", _DATE), ("old_count", _LONG), ("new_count", _LONG), ("old_revenue", _MONEY), ("new_revenue", _MONEY)
 )
 
+FORECAST = _struct(("date", _DATE), ("expected", T.DoubleType()))
+WEEKLY_PAYERS = _struct(("week_start", _DATE), ("bucket", _LONG), ("payers", T.BinaryType()))
+DAILY_PAYERS = _struct(("day", _DATE), ("payers", T.BinaryType()))
+
 QUARANTINE = _struct(("table_name", _STR), ("batch_day", _DATE), ("id", _LONG), ("reason", _STR))
 
 # Raw and dimension tables by the name they are stored under.
