@@ -8,7 +8,7 @@ those of each week or day is that of the whole span.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -52,31 +52,48 @@ def payers_between(bitmaps: DataFrame, first_week: dt.date, last_week: dt.date)
 def payers_by_week_range(bitmaps: DataFrame) -> DataFrame:
     """The exact number of paying users for every pair of a first and a last week with payments.
 
-    A group holds one range of user ids, so at most one bitmap of 4 KB for each
-    week.  Going through the last weeks in order, each range adds one bitmap to
-    the one before it.
+    The weeks of one range of user ids stand together, at most one bitmap of
+    4 KB for each.  Going through the last weeks in order, each range of weeks
+    adds one bitmap to the one before it.  A task adds up the counts of all its
+    users and sends one number for each pair.
     """
     weeks = sorted(r.week_start for r in bitmaps.select("week_start").distinct().collect())
-    kind = "first_week date, last_week date, payers long"
-    counted = bitmaps.groupBy("bucket").applyInPandas(_range_counter(weeks), kind)
+    placed = bitmaps.repartition("bucket").sortWithinPartitions("bucket")
+    counted = placed.mapInPandas(_range_counter(weeks), "first_week date, last_week date, payers long")
     return counted.groupBy("first_week", "last_week").agg(F.sum("payers").alias("payers"))
 
 
-def _range_counter(weeks: list[dt.date]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _range_counter(weeks: list[dt.date]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     place = {week: i for i, week in enumerate(weeks)}
 
-    def count(group: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros((len(weeks), len(group["payers"].iloc[0]) // 8), np.uint64)
-        for week, payers in zip(group["week_start"], group["payers"]):
+    def count(held: list[tuple[dt.date, bytes]]) -> np.ndarray:
+        bits = np.zeros((len(weeks), len(held[0][1]) // 8), np.uint64)
+        for week, payers in held:
             bits[place[week]] = np.frombuffer(payers, np.uint64)
-        parts = []
+        # Most ranges of ids have few payers, in few places of the bitmap.
+        bits = bits[:, bits.any(axis=0)]
+        found = np.zeros((len(weeks), len(weeks)), np.int64)
         for first in range(len(weeks)):
             merged = np.bitwise_or.accumulate(bits[first:], axis=0)
-            payers = np.bitwise_count(merged).sum(axis=1, dtype=np.int64)
-            parts.append(pd.DataFrame({"first_week": weeks[first], "last_week": weeks[first:], "payers": payers}))
-        return pd.concat(parts)
-
-    return count
+            found[first, first:] = np.bitwise_count(merged).sum(axis=1, dtype=np.int64)
+        return found
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, bucket, held = np.zeros((len(weeks), len(weeks)), np.int64), None, []
+        for batch in batches:
+            for week, own, payers in zip(batch["week_start"], batch["bucket"], batch["payers"]):
+                if own != bucket and held:
+                    total += count(held)
+                    held = []
+                bucket = own
+                held.append((week, payers))
+        if held:
+            total += count(held)
+        first, last = np.nonzero(total)
+        names = np.array(weeks, dtype=object)
+        yield pd.DataFrame({"first_week": names[first], "last_week": names[last], "payers": total[first, last]})
+
+    return run
 
 
 def daily_payer_sketches(enrollments: DataFrame) -> DataFrame:
