@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bimarts.functions import day_of, ntz, rolling_window_start
 from bimarts.operators.quality import valid_incoming_enrollments, valid_incoming_users
 from bimarts.sources.store import reliable_checkpoint
-from bimarts.sources.tables import broadcast_if_small
+from bimarts.sources.tables import broadcast_if_small, rows_with_keys
 
 MARK_FLOOR = dt.date(2000, 1, 1)
 
@@ -45,13 +45,12 @@ def max_id(table: DataFrame, key: str = "id") -> int:
 def drop_existing_keys(batch: DataFrame, existing: DataFrame, key: str = "id") -> DataFrame:
     """Batch rows whose key is not stored yet.
 
-    A delivered batch is small next to the stored table, so the batch keys
-    are broadcast (behind a size check) and the stored table is only
-    scanned for those keys, never shuffled; the anti join then runs on the
-    few keys found.
+    A delivered batch is small next to the stored table, so the stored table
+    is only scanned for the batch's keys and their range, never shuffled; the
+    anti join then runs on the few keys found.
     """
-    keys = broadcast_if_small(batch.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct())
-    stored = existing.select(F.col(key).alias("_key")).join(keys, "_key", "left_semi")
+    keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
+    stored = rows_with_keys(existing.select(F.col(key).alias("_key")), keys, "_key")
     return batch.join(stored, batch[key] == stored["_key"], "left_anti")
 
 

@@ -55,36 +55,35 @@ def payment_labels(users: DataFrame, enrollments: DataFrame, window_days: int =
     )
 
 
-def _logit(p: F.Column) -> F.Column:
-    return F.log(p / (F.lit(1.0) - p))
+def _logit(p: float) -> float:
+    return math.log(p / (1.0 - p))
 
 
 def fit_log_odds(train: DataFrame, smoothing: float = SMOOTHING) -> tuple[DataFrame, float]:
     """Per (feature, value): smoothed log-odds shift from the overall rate; and the overall log-odds.
 
-    The overall rate is one collected value; the per-value table has one row
-    per distinct feature value.
+    One aggregate counts the training users of every combination of feature
+    values, a small table from which all other counts are added up.
     """
-    total = train.agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n")).first()
-    pos, n = float(total["pos"] or 0), float(total["n"] or 0)
+    spark = train.sparkSession
+    counts = train.groupBy(*FEATURES).agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n")).collect()
+    pos, n = sum(r.pos for r in counts), sum(r.n for r in counts)
     prior = (pos + 1.0) / (n + 2.0)
-    prior_logit = math.log(prior / (1.0 - prior))
-    stacked = train.select(
-        "label",
-        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FEATURES])).alias("fv"),
-    ).select("label", "fv.feature", "fv.value")
-    rate = (F.col("pos") + F.lit(smoothing * prior)) / (F.col("n") + F.lit(smoothing))
-    table = stacked.groupBy("feature", "value").agg(
-        F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n")
-    ).select("feature", "value", (_logit(rate) - F.lit(prior_logit)).alias("shift"))
-    return table, prior_logit
+    prior_logit = _logit(prior)
+    totals: dict[tuple[str, str], tuple[int, int]] = {}
+    for row in counts:
+        for feature in FEATURES:
+            own = totals.get((feature, row[feature]), (0, 0))
+            totals[feature, row[feature]] = own[0] + row.pos, own[1] + row.n
+    shifts = [(*key, _logit((p + smoothing * prior) / (m + smoothing)) - prior_logit) for key, (p, m) in totals.items()]
+    return spark.createDataFrame(shifts, "feature string, value string, shift double"), prior_logit
 
 
 def score(candidates: DataFrame, table: DataFrame, prior_logit: float) -> DataFrame:
     """Probability-like score in [0, 1] for each candidate user.
 
-    Each feature's shift table is broadcast (size-checked) and joined on the
-    feature value, so scoring streams the candidates without a shuffle.
+    Each feature's few shifts are joined on the feature value, which Spark
+    does by broadcast, so scoring streams the candidates without a shuffle.
     """
     scored = candidates
     for f in FEATURES:

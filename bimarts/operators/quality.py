@@ -19,11 +19,10 @@ FUTURE_TIME = "future_time"
 
 def orphan_enrollments(enrollments: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct enrollments whose non-NULL user id matches no stored user."""
-    distinct = distinct_enrollments(
-        enrollments.where(F.col("user_id").isNotNull()), ["id", "user_id", "course_id", "enrolled_at", "payment_status"]
-    )
+    known = enrollments.where(F.col("user_id").isNotNull())
+    distinct = distinct_enrollments(known, ["id", "user_id", "course_id", "enrolled_at", "payment_status"])
     ids = users.select(F.col("id").alias("_uid"))
-    return salted_join(distinct, ids, "user_id", "_uid", "left_anti")
+    return salted_join(distinct, ids, "user_id", "_uid", "left_anti", counted=known)
 
 
 def unknown_source_users(users: DataFrame, sources: DataFrame) -> DataFrame:
@@ -60,12 +59,10 @@ def repeated_enrollment_rows(enrollments: DataFrame) -> DataFrame:
 
 def enrollments_before_registration(enrollments: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct enrollments dated strictly before their user's registration."""
-    distinct = distinct_enrollments(
-        enrollments.where(F.col("user_id").isNotNull() & F.col("enrolled_at").isNotNull()),
-        ["id", "user_id", "enrolled_at"],
-    )
+    dated = enrollments.where(F.col("user_id").isNotNull() & F.col("enrolled_at").isNotNull())
+    distinct = distinct_enrollments(dated, ["id", "user_id", "enrolled_at"])
     regs = users.where(F.col("registered_at").isNotNull()).select(F.col("id").alias("_uid"), "registered_at")
-    joined = salted_join(distinct, regs, "user_id", "_uid", "inner")
+    joined = salted_join(distinct, regs, "user_id", "_uid", "inner", counted=dated)
     return joined.where(F.col("enrolled_at") < F.col("registered_at")).select(
         "id",
         "user_id",

@@ -38,7 +38,7 @@ def with_source_name(users: DataFrame, sources: DataFrame) -> DataFrame:
     """Add the user's source name (NULL when the id has no source row).
 
     Names are kept exactly as stored, so ids sharing a name merge when
-    grouped by name.  The source list is broadcast behind a size check.
+    grouped by name.
     """
     names = sources.select(F.col("id").alias("_sid"), F.col("source"))
     return users.join(names, users["source_id"] == names["_sid"], "left").drop("_sid")

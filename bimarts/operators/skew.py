@@ -59,6 +59,7 @@ def salted_join(
     salt_from: str = "id",
     buckets: int = SALT_BUCKETS,
     hot_share: float = HOT_SHARE,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """``facts.join(dim, facts[fact_key] == dim[dim_key], how)`` with hot keys spread over salts.
 
@@ -66,8 +67,11 @@ def salted_join(
     row carries exactly one salt and each hot dimension row exists once per
     salt, so every fact row meets its dimension rows exactly once.  The
     result has the columns the plain join would have.
+
+    Keys are counted in ``facts``, or in ``counted`` if given: rows from which
+    ``facts`` is computed by a shuffle, so that this shuffle does not run twice.
     """
-    hot = F.broadcast(hot_keys(facts, fact_key, hot_share).withColumn("_is_hot", F.lit(True)))
+    hot = F.broadcast(hot_keys(facts if counted is None else counted, fact_key, hot_share).withColumn("_is_hot", F.lit(True)))
     salted_facts = (
         facts.join(hot, facts[fact_key] == hot["_hot_key"], "left")
         .withColumn("_salt", _salt(F.col("_is_hot"), F.col(salt_from), buckets))

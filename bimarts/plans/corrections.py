@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bimarts import schemas
 from bimarts.operators import loads, quality
 from bimarts.sources.store import AppendLog, Store
-from bimarts.sources.tables import broadcast_if_small
+from bimarts.sources.tables import rows_with_keys
 
 
 def corrections_log(store: Store) -> AppendLog:
@@ -46,8 +46,7 @@ def status_by_day(enrollments: DataFrame, corrections: DataFrame, days: list[dt.
     status, and the days' movements are added up from there.
     """
     stored = enrollments.select("id", "payment_status").dropDuplicates(["id"])
-    keys = broadcast_if_small(corrections.select("id").distinct())
-    first = enrollments.select("id", "payment_status").join(keys, "id", "left_semi").dropDuplicates(["id"])
+    first = rows_with_keys(enrollments.select("id", "payment_status"), corrections.select("id").distinct(), "id").dropDuplicates(["id"])
     by_day = Window.partitionBy("id").orderBy("batch")
     steps = (
         corrections.select("id", "batch", "payment_status")

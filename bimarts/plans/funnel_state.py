@@ -20,20 +20,13 @@ from bimarts.operators.funnel import COUNT_COLUMNS, funnel_user_stages
 from bimarts.operators.registration import with_source_name
 from bimarts.plans import ingest
 from bimarts.sources.store import AppendLog, Store, reliable_checkpoint
-from bimarts.sources.tables import broadcast_if_small
+from bimarts.sources.tables import rows_with_keys
 
-START = "start"
+# The label of the first state; it sorts before those of all days and micro-batches.
+START = "0"
 _FLAGS = ["is_user", "had_trial", "had_paid"]
 
 
-def _users_log(store: Store) -> AppendLog:
-    return AppendLog(store.spark, f"{store.root}/cdm/funnel_users", schemas.FUNNEL_USERS)
-
-
-def _counts_log(store: Store) -> AppendLog:
-    return AppendLog(store.spark, f"{store.root}/cdm/funnel_counts", schemas.FUNNEL_COUNTS)
-
-
 def merged(rows: DataFrame) -> DataFrame:
     """One row per user from any number of partial ones: a flag holds if any row has it."""
     return rows.groupBy("user_id").agg(F.max("source_id").alias("source_id"), *[F.bool_or(c).alias(c) for c in _FLAGS])
@@ -65,61 +58,71 @@ def moved_counts(counts: DataFrame, rows: DataFrame, sources: DataFrame) -> Data
     return stacked.groupBy("overall", "source").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
 
 
-def counts_before(store: Store, label: str) -> DataFrame:
-    """The latest counts of a batch before ``label``: ``overall``, ``source`` and the four counts."""
-    rows = _counts_log(store).read()
-    batches = [r.batch for r in rows.select("batch").distinct().collect()]
-    latest = max((b for b in batches if b < label), default=START)
-    return rows.where(F.col("batch") == latest).drop("batch")
-
+class FunnelState:
+    """The stored stages of all users and the counts after every batch, below the folder ``root``.
 
-def start(store: Store) -> None:
-    """Build the state and the first counts from the raw tables as they stand."""
-    log = _users_log(store)
-    log.append(user_changes(store.raw("users"), store.raw("enrollments")), START)
-    nobody = store.spark.createDataFrame([(True, OVERALL_LABEL, 0, 0, 0, 0)], schemas.FUNNEL_COUNTS)
-    rows = log.read().withColumn("sign", F.lit(1))
-    _counts_log(store).append(moved_counts(nobody, rows, store.dim("sources")), START)
-
-
-def update(store: Store, day: dt.date) -> None:
-    """Move the funnel on by the rows that the batch of ``day`` appended to the raw tables.
-
-    The counts are written last and mark the day as done, so a repeated update
-    changes nothing, and one that stopped half-way can be repeated.
+    Batches have labels that sort in the order of their arrival.
     """
-    label = day.isoformat()
-    if not _counts_log(store).read().where(F.col("batch") == label).isEmpty():
-        return
-    appended = {name: store.appended(name).read().where(F.col("batch") == label) for name in ("users", "enrollments")}
-    changes = reliable_checkpoint(user_changes(appended["users"], appended["enrollments"]))
-    log = _users_log(store)
-    recorded = log.read()
-    keys = broadcast_if_small(changes.select("user_id"))
-    before = merged(recorded.where(F.col("batch") != label).drop("batch").join(keys, "user_id", "left_semi"))
-    after = merged(before.unionByName(changes))
-    rows = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-    moved = reliable_checkpoint(moved_counts(counts_before(store, label), rows, store.dim("sources")))
-    if recorded.where(F.col("batch") == label).isEmpty():
-        log.append(changes, label)
-    _counts_log(store).append(moved, label)
-
-
-def repeat(store: Store, day: dt.date) -> None:
-    """Record for a ``day`` without new rows that the counts stayed as they were."""
-    _counts_log(store).append(counts_before(store, day.isoformat()), day.isoformat())
+
+    def __init__(self, sources: DataFrame, root: str):
+        self.sources = sources
+        self.users = AppendLog(sources.sparkSession, f"{root}/funnel_users", schemas.FUNNEL_USERS)
+        self.counts = AppendLog(sources.sparkSession, f"{root}/funnel_counts", schemas.FUNNEL_COUNTS)
+
+    def counts_before(self, label: str) -> DataFrame:
+        """The counts after the last batch before ``label``: ``overall``, ``source`` and the four counts."""
+        rows = self.counts.read()
+        earlier = [r.batch for r in rows.select("batch").distinct().collect() if r.batch < label]
+        if not earlier:
+            return rows.sparkSession.createDataFrame([(True, OVERALL_LABEL, 0, 0, 0, 0)], schemas.FUNNEL_COUNTS)
+        return rows.where(F.col("batch") == max(earlier)).drop("batch")
+
+    def start(self, users: DataFrame, enrollments: DataFrame) -> None:
+        """Build the stages and the first counts from tables as they stand."""
+        self.users.append(user_changes(users, enrollments), START)
+        rows = self.users.read().withColumn("sign", F.lit(1))
+        self.counts.append(moved_counts(self.counts_before(START), rows, self.sources), START)
+
+    def update(self, users: DataFrame, enrollments: DataFrame, label: str) -> None:
+        """Move the funnel on by new rows, the batch ``label``.
+
+        The counts are written last and mark the batch as done, so a repeated
+        update changes nothing, and one that stopped half-way can be repeated.
+        """
+        if not self.counts.read().where(F.col("batch") == label).isEmpty():
+            return
+        changes = reliable_checkpoint(user_changes(users, enrollments))
+        recorded = self.users.read()
+        known = recorded.where(F.col("batch") != label).drop("batch")
+        before = merged(rows_with_keys(known, changes.select("user_id"), "user_id"))
+        after = merged(before.unionByName(changes))
+        rows = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+        moved = reliable_checkpoint(moved_counts(self.counts_before(label), rows, self.sources))
+        if recorded.where(F.col("batch") == label).isEmpty():
+            self.users.append(changes, label)
+        self.counts.append(moved, label)
+
+    def repeat(self, label: str) -> None:
+        """Record for a batch without new rows that the counts stayed as they were."""
+        self.counts.append(self.counts_before(label), label)
 
 
 def replay(store: Store, days: list[dt.date]) -> DataFrame:
-    """Ingest the batch ``days`` in order and update the funnel after each.
+    """Start from the stored tables, ingest the batch ``days`` in order and update the funnel after each.
 
     Returns the counts after every day, per source name and overall.  A day
     that the ingest guard blocks appends nothing and repeats the counts before it.
     """
+    state = FunnelState(store.dim("sources"), f"{store.root}/cdm")
+    state.start(store.raw("users"), store.raw("enrollments"))
     for day in days:
-        loaded, _ = ingest.run_ingest_day(store, store.dim("incoming_users"), store.dim("incoming_enrollments"), day)
-        (update if loaded else repeat)(store, day)
-    counts = _counts_log(store).read().where(F.col("batch") != START)
+        label = day.isoformat()
+        if ingest.run_ingest_day(store, store.dim("incoming_users"), store.dim("incoming_enrollments"), day)[0]:
+            new = [store.appended(name).read().where(F.col("batch") == label) for name in ("users", "enrollments")]
+            state.update(*new, label)
+        else:
+            state.repeat(label)
+    counts = state.counts.read().where(F.col("batch") != START)
     return counts.select(F.col("batch").cast("date").alias("batch_day"), "overall", "source", *COUNT_COLUMNS)
 
 

@@ -483,9 +483,7 @@ def ingest_replay_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_incremental_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel after each feed day, moved on by the day's new rows alone."""
-    store = _store(spark, data_dir, "funnel_incremental_replay")
-    funnel_state.start(store)
-    return funnel_state.replay(store, FEED_DAYS)
+    return funnel_state.replay(_store(spark, data_dir, "funnel_incremental_replay"), FEED_DAYS)
 
 
 # --- mart loads and publication ---------------------------------------------------------------

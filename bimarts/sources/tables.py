@@ -30,3 +30,19 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataF
     their bytes.
     """
     return F.broadcast(df) if df.count() * (16 + 8 * len(df.columns)) <= max_bytes else df
+
+
+def rows_with_keys(table: DataFrame, keys: DataFrame, key: str, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """The rows of ``table`` whose ``key`` is among the distinct ``keys`` (one column of a delivery).
+
+    The smallest and largest key go to the scan as a range, so that files and
+    row groups outside it are not read.  The keys are broadcast if they take at
+    most ``max_bytes``; the table is then not shuffled.
+    """
+    own = F.col(keys.columns[0])
+    count, least, most = keys.agg(F.count(own), F.min(own), F.max(own)).first()
+    if not count:
+        return table.where(F.lit(False))
+    renamed = keys.select(own.alias("_wanted"))
+    near = table.where(F.col(key).between(F.lit(least), F.lit(most)))
+    return near.join(F.broadcast(renamed) if count * 24 <= max_bytes else renamed, F.col(key) == F.col("_wanted"), "left_semi")

@@ -9,20 +9,16 @@ upserts of the changed cells, which are idempotent when a batch is replayed.
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bimarts import schemas
-from bimarts.functions import day_of, status_filter, status_is
+from bimarts.functions import day_of, status_filter
 from bimarts.operators import loads
 from bimarts.operators import registration as registration_ops
 from bimarts.operators.payments import with_price
+from bimarts.plans.funnel_state import FunnelState
 from bimarts.sources.store import VersionedTable
 
 # Allowed lateness: a row counts only if it landed before the start of this
@@ -102,8 +98,9 @@ def deduplicated_enrollments(enrollments: DataFrame) -> DataFrame:
 
 def payments_stream(enrollments: DataFrame, courses: DataFrame, mart: VersionedTable, checkpoint: str) -> DataFrame:
     """Daily payments and revenue per course from an enrollments stream (no calendar filling)."""
-    paid = deduplicated_enrollments(enrollments).where(
-        status_filter("payment_status", "paid") & within_lateness("enrolled_at")
+    # Filtered first: the state of the de-duplication then holds payments only.
+    paid = deduplicated_enrollments(
+        enrollments.where(status_filter("payment_status", "paid") & within_lateness("enrolled_at"))
     )
     daily = (
         with_price(paid.select("id", "course_id", "enrolled_at"), courses)
@@ -129,166 +126,24 @@ def enrollments_dedup_stream(enrollments: DataFrame, output: str, checkpoint: st
     return enrollments.sparkSession.read.schema(schemas.ENROLLMENTS).parquet(output)
 
 
-# --- funnel counts with per-user state ---------------------------------------------------------
-
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("registered", T.BooleanType()),
-        T.StructField("source_id", T.IntegerType()),
-        T.StructField("had_trial", T.BooleanType()),
-        T.StructField("had_paid", T.BooleanType()),
-    ]
-)
-_DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("source_id", T.IntegerType()),
-        T.StructField("registered", T.LongType()),
-        T.StructField("trial", T.LongType()),
-        T.StructField("trial_and_paid", T.LongType()),
-        T.StructField("paid", T.LongType()),
-    ]
-)
-
-
-_EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("is_user", T.BooleanType()),
-        T.StructField("source_id", T.IntegerType()),
-        T.StructField("is_trial", T.BooleanType()),
-        T.StructField("is_paid", T.BooleanType()),
-    ]
-)
-
-
-def _combine_events(batches):
-    """Fold each Arrow batch's events to one row per user before the shuffle.
-
-    A stateless map-side combine: a user with a large share of the events
-    reaches the stateful step as one row per batch instead of one per event.
-    """
-    for pdf in batches:
-        flags = pdf.assign(
-            is_user=pdf["is_user"].fillna(False).astype(bool),
-            is_trial=pdf["is_trial"].fillna(False).astype(bool),
-            is_paid=pdf["is_paid"].fillna(False).astype(bool),
-        )
-        flags = flags.assign(source_id=flags["source_id"].where(flags["is_user"]))
-        out = (
-            flags.groupby("user_id", sort=False)
-            .agg(
-                is_user=("is_user", "any"),
-                source_id=("source_id", "last"),
-                is_trial=("is_trial", "any"),
-                is_paid=("is_paid", "any"),
-            )
-            .reset_index()
-        )
-        out["source_id"] = out["source_id"].astype("Int32")
-        yield out[[f.name for f in _EVENT_SCHEMA.fields]]
-
-
-def _contribution(registered: bool, source_id, trial: bool, paid: bool, sign: int) -> dict:
-    return {
-        "source_id": source_id,
-        "registered": sign,
-        "trial": sign * int(trial),
-        "trial_and_paid": sign * int(trial and paid),
-        "paid": sign * int(paid),
-    }
-
-
-def _user_stage_update(key, batches, state: GroupState):
-    """Fold one user's new events into their stage state and emit the change of their counts.
-
-    The old contribution is retracted and the new one added, so summing the
-    emitted rows per source always gives the current counts.
-    """
-    registered, source_id, had_trial, had_paid = (False, None, False, False)
-    if state.exists:
-        registered, source_id, had_trial, had_paid = state.get
-    old = (registered, source_id, had_trial, had_paid)
-    for pdf in batches:
-        users = pdf[pdf["is_user"].fillna(False)]
-        if len(users):
-            registered = True
-            last = users["source_id"].iloc[-1]
-            source_id = None if pd.isna(last) else int(last)
-        had_trial = had_trial or bool(pdf["is_trial"].fillna(False).any())
-        had_paid = had_paid or bool(pdf["is_paid"].fillna(False).any())
-    new = (registered, source_id, had_trial, had_paid)
-    state.update(new)
-    rows = []
-    if new != old:
-        if old[0]:
-            rows.append(_contribution(old[0], old[1], old[2], old[3], -1))
-        if new[0]:
-            rows.append(_contribution(new[0], new[1], new[2], new[3], 1))
-    yield pd.DataFrame(rows, columns=[f.name for f in _DELTA_SCHEMA.fields])
-
-
-def funnel_counts_stream(
-    users: DataFrame, enrollments: DataFrame, sources: DataFrame, counts: VersionedTable, checkpoint: str
-) -> DataFrame:
+def funnel_counts_stream(users: DataFrame, enrollments: DataFrame, state: FunnelState, checkpoint: str) -> DataFrame:
     """Funnel counts per source name, updated as users and enrollments stream in.
 
-    Events are first folded per user within each batch (a map-side combine),
-    then per-user stage flags (registered, source, trial, paid) are kept in
-    the state store keyed by user id, so an enrollment counts whether it
-    arrives before or after its user.  Each micro-batch emits count changes, which
-    are summed per source name and added to the stored counts; the batch id
-    stored with the counts makes a replayed batch a no-op.
+    Each micro-batch is folded to one row per user and moves the stored funnel
+    on by what it changes, so an enrollment counts whether it arrives before or
+    after its user.  The number of the micro-batch is its label in the store,
+    which makes a replayed one a no-op.
     """
-    events = users.select(
-        F.col("id").alias("user_id"),
-        F.lit(True).alias("is_user"),
-        F.col("source_id"),
-        F.lit(False).alias("is_trial"),
-        F.lit(False).alias("is_paid"),
-    ).unionByName(
-        enrollments.where(F.col("user_id").isNotNull()).select(
-            "user_id",
-            F.lit(False).alias("is_user"),
-            F.lit(None).cast("int").alias("source_id"),
-            status_is("payment_status", "free_trial").alias("is_trial"),
-            status_is("payment_status", "paid").alias("is_paid"),
-        )
-    )
-    # The per-batch fold and the state update run in Python workers; ship
-    # them by value so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    deltas = events.mapInPandas(_combine_events, _EVENT_SCHEMA).groupBy("user_id").applyInPandasWithState(
-        _user_stage_update, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    events = users.select(F.lit(True).alias("is_user"), "id", "source_id").unionByName(
+        enrollments.select(F.lit(False).alias("is_user"), "user_id", "payment_status"), allowMissingColumns=True
     )
-    names = sources.select(F.col("id").alias("_sid"), "source")
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        current = counts.read()
-        done = current.agg(F.max("batch_id")).first()[0]
-        if done is not None and done >= batch_id:
-            return
-        named = batch.join(names, batch["source_id"] == F.col("_sid"), "left")
-        change = named.groupBy("source").agg(*[F.sum(c).alias(c) for c in ("registered", "trial", "trial_and_paid", "paid")])
-        total = (
-            current.drop("batch_id")
-            .unionByName(change)
-            .groupBy("source")
-            .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("registered", "trial", "trial_and_paid", "paid")])
-            .where(F.col("registered") > 0)
-        )
-        counts.write(total.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-
-    _run(deltas, checkpoint, add, mode="append")
-    return counts.read().drop("batch_id")
 
+    def move(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            state.update(batch.where("is_user"), batch.where("not is_user"), f"{batch_id:012d}")
+        finally:
+            batch.unpersist()
 
-FUNNEL_COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("source", T.StringType()),
-        T.StructField("registered", T.LongType()),
-        T.StructField("trial", T.LongType()),
-        T.StructField("trial_and_paid", T.LongType()),
-        T.StructField("paid", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
+    _run(events, checkpoint, move, mode="append")
+    return state.counts_before("~").where("not overall").drop("overall")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bimarts import schemas
 from bimarts.operators import funnel as funnel_ops
 from bimarts.operators import registration as registration_ops
+from bimarts.plans.funnel_state import FunnelState
 from bimarts.sources.store import AppendLog, VersionedTable
 from bimarts.streaming import ingest as stream_ingest
 from bimarts.streaming import marts as stream_marts
@@ -99,7 +100,7 @@ def test_funnel_stream_counts_equal_batch_counts(spark):
     users = spark.createDataFrame([(*r, fx.T(2025, 4, 9, 2)) for r in fx.USERS], schemas.USERS)
     # Enrollments land before their users, the user table after.
     enrollments = spark.createDataFrame([(*r, fx.T(2025, 4, 1, 2)) for r in fx.ENROLLMENTS], schemas.ENROLLMENTS)
-    counts = VersionedTable(spark, f"{run}/counts", stream_marts.FUNNEL_COUNTS_SCHEMA)
+    state = FunnelState(fx.sources(spark), run)
     result = None
     waves = zip(
         _land_in_two_waves(users, f"{run}/users", T(2025, 4, 5)),
@@ -108,7 +109,7 @@ def test_funnel_stream_counts_equal_batch_counts(spark):
     for _ in waves:
         u = stream_marts.stream_table(spark, f"{run}/users", schemas.USERS)
         e = stream_marts.stream_table(spark, f"{run}/enrollments", schemas.ENROLLMENTS)
-        result = stream_marts.funnel_counts_stream(u, e, fx.sources(spark), counts, f"{run}/checkpoint")
+        result = stream_marts.funnel_counts_stream(u, e, state, f"{run}/checkpoint")
     want = funnel_ops.funnel_counts_by_source(users, enrollments, fx.sources(spark))
     assert as_bag(result.collect()) == as_bag(want.collect())
 
