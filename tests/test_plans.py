@@ -75,7 +75,15 @@ def test_dimensions_are_broadcast(spark, folder):
 
 def test_funnel_stages_take_one_shuffle_on_user(spark, folder):
     text = plan_text(jobs.funnel_user_stages(spark, folder))
-    assert text.count("Exchange hashpartitioning") == 0 or "hashpartitioning(user_id" in text
+    assert text.count("Arguments: hashpartitioning") == text.count("Arguments: hashpartitioning(user_id") == 1
+
+
+def test_range_of_delivered_keys_reaches_the_stored_table(spark, folder):
+    assert "GreaterThanOrEqual(id," in plan_text(jobs.new_incoming_users(spark, folder))
+
+
+def test_cohort_activity_shuffles_payments_by_id_once(spark, folder):
+    assert plan_text(jobs.cohort_activity(spark, folder)).count("Arguments: hashpartitioning(id#") == 1
 
 
 def test_status_filter_reaches_the_scan(spark, folder):
