@@ -88,6 +88,25 @@ def test_leaks_in_capitals_with_accents_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.share) for r in found.collect()) == [(1, 7, 1.0), (2, 7, 1.0)]
 
 
+def test_items_in_scripts_without_spaces_are_found(spark):
+    item = "小明有五个苹果，他给了小红两个，又买了三个，现在他有几个苹果？"
+    thai = "วันนี้อากาศดีมากเราไปเดินเล่นที่สวนสาธารณะกันเถอะ"
+    texts = [f"题目：{item}答案是六。", item.replace("苹果", "橘子"), "今天天气很好，我们去公园散步吧。" * 3, f"ก {thai} ข"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame([(1, item), (2, thai)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 1), (1, 1), (3, 2)]
+
+
+def test_a_document_that_holds_a_benchmark_with_a_common_opening_is_searched_quickly():
+    rng = random.Random(9)
+    opening = [f"s{i}" for i in range(8)]
+    items = [opening + [f"t{rng.randint(0, 9000)}" for _ in range(25)] for _ in range(2000)]
+    hashed = [(k, leaks.hash_words(*leaks.find_words([" ".join(w).encode()], leaks.WORD_BYTES)[:3])) for k, w in enumerate(items)]
+    text = " ".join(" ".join(item) for item in items).encode()
+    own, item, matches = leaks.overlaps(leaks.seed_index(hashed), [text], 0.8)
+    assert item.tolist() == list(range(2000)) and set(matches.tolist()) == {33}
+
+
 def _found(item, bodies):
     """The bodies in which ``item`` is found, with the agreeing words."""
     index = leaks.seed_index([(1, leaks.hash_words(*leaks.find_words([" ".join(item).encode()], leaks.WORD_BYTES)[:3]))])
