@@ -65,8 +65,11 @@ def fit(labelled: DataFrame, per_language: int = 400, centroids: int = 4, key: s
     a model that learned nothing takes every text for ``und``.
     """
     usable = labelled.filter("lang is not null and text is not null and text != ''")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(key), key)
-    ids = usable.select(key, "lang").withColumn("_place", F.row_number().over(order)).filter(F.col("_place") <= per_language)
+    ids = usable.select(key, "lang", F.pmod(F.hash(key), F.lit(256)).alias("_share"))
+    # First within 256 shares of each language, so that no task gets more than a few rows of every task.
+    for groups in (["lang", "_share"], ["lang"]):
+        order = Window.partitionBy(*groups).orderBy(F.xxhash64(key), key)
+        ids = ids.withColumn("_place", F.row_number().over(order)).filter(F.col("_place") <= per_language)
     sample = usable.select(key, "text").join(F.broadcast(ids.select(key, "lang")), key).select("lang", "text").collect()
     if not sample:
         return {"idf": np.zeros(BUCKETS), "names": [], "centres": np.zeros((0, BUCKETS)), "floors": np.zeros(0)}

@@ -40,12 +40,6 @@ TEMPLATES = {
         of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright
         notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
         with the distribution.""",
-    "cc-by-4.0": """This work is licensed under a Creative Commons Attribution 4.0 International License.""",
-    "cc-by-sa-4.0": """This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.""",
-    "gpl-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
-        any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
-        without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""",
     "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
         granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     "mit-full": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -59,6 +53,34 @@ TEMPLATES = {
 }
 
 
+# Licences whose notices differ in a few words only: what comes after "Creative Commons Attribution", and the GNU licences.
+_CC = {"by": "", "by-nc": "NonCommercial", "by-nc-nd": "NonCommercial NoDerivatives", "by-nc-sa": "NonCommercial ShareAlike",
+       "by-nd": "NoDerivatives", "by-sa": "ShareAlike"}
+_GNU = {
+    "agpl-3.0": ("GNU Affero General Public License", "version 3"),
+    "gpl-2.0": ("GNU General Public License", "version 2"),
+    "gpl-3.0": ("GNU General Public License", "version 3"),
+    "lgpl-2.1": ("GNU Lesser General Public License", "version 2.1"),
+    "lgpl-3.0": ("GNU Lesser General Public License", "version 3"),
+}
+for _name, _terms in _CC.items():
+    TEMPLATES[f"cc-{_name}-4.0"] = f"This work is licensed under a Creative Commons Attribution {_terms} 4.0 International License."
+for _name, (_licence, _version) in _GNU.items():
+    TEMPLATES[_name] = f"""This program is free software: you can redistribute it and/or modify it under the terms of the {_licence}
+        as published by the Free Software Foundation, either {_version} of the License, or (at your option) any later version.
+        This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+        warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+
+# What a notice must hold to be told from its relatives.
+TELLING = {
+    "apache-2.0": ("Apache License Version 2.0",),
+    "isc": ("provided that the above copyright notice",),
+    "mpl-2.0": ("Mozilla Public License v. 2.0",),
+    **{f"cc-{name}-4.0": (f"Creative Commons Attribution {terms} 4.0",) for name, terms in _CC.items()},
+    **{name: (licence, f"{version} of the License") for name, (licence, version) in _GNU.items()},
+}
+
+
 def words_of(text: str) -> list[bytes]:
     data, starts, ends, _ = find_words([text.encode().lower()], WORD_BYTES)
     return [data[a:b].tobytes() for a, b in zip(starts, ends)]
@@ -171,6 +193,7 @@ def scan_licences(
     docs: DataFrame,
     templates: dict[str, str] = TEMPLATES,
     phrases: dict[str, str] = PHRASES,
+    telling: dict[str, tuple[str, ...]] = TELLING,
     long: int = 4,
     cover: float = 0.6,
     gap: int = 12,
@@ -184,7 +207,8 @@ def scan_licences(
     ``last_word`` are the smallest and largest start (NULL without any), and
     ``base_labels`` their labels.  ``spans`` are notices of which runs of
     ``long`` or more words, at most ``gap`` words apart, cover the share
-    ``cover``; ``labels`` joins both kinds and ``score`` is the share of the
+    ``cover``, and that hold all their ``telling`` phrases, which relatives lack;
+    ``labels`` joins both kinds and ``score`` is the share of the
     text's words that lie in phrases or notices.  NULL and empty texts have no
     words, no labels ('') and the score 0.
     """
@@ -226,10 +250,15 @@ def scan_licences(
                 own, at = found.setdefault(d, ([], [])), a - int(first[d])
                 own[0].extend((at + s, p) for s, p in named)
                 own[1].extend((at + s, n, automaton.ends[state]) for s, n, state in runs)
-        return [_row(int(n), *found.get(d, ([], []))) for d, n in enumerate(counts)]
+        return [_row(token[a : a + n], *found.get(d, ([], []))) for d, (a, n) in enumerate(zip(first.tolist(), counts.tolist()))]
+
+    def _told(tokens: np.ndarray, template: int, start: int, end: int) -> bool:
+        held = f" {' '.join(map(str, tokens[start:end].tolist()))} "
+        return all(phrase in held for phrase in marks[template])
 
-    def _row(n_words: int, named: list, runs: list) -> tuple:
-        spans = chain(runs, lengths, cover, gap)
+    def _row(tokens: np.ndarray, named: list, runs: list) -> tuple:
+        n_words = len(tokens)
+        spans = [span for span in chain(runs, lengths, cover, gap) if _told(tokens, *span)]
         covered = {w for s, p in named for w in range(s, s + phrase_lengths[p])} | {w for _, a, b in spans for w in range(a, b)}
         base = {names[p] for _, p in named}
         return (
@@ -243,6 +272,8 @@ def scan_licences(
             [{"label": labels[t], "start": a, "end": b} for t, a, b in spans],
         )
 
+    # Telling phrases as the numbers of their words; a word that stands in no template cannot be found.
+    marks = [[f" {' '.join(str(vocabulary.get(w, -2)) for w in words_of(p))} " for p in telling.get(t, ())] for t in labels]
     known: dict[tuple, tuple] = {}
     span = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
     types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), span]

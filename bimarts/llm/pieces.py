@@ -1,9 +1,11 @@
 """SentencePiece BPE encoding and decoding of whole texts in vectorised merge rounds.
 
 A chunk of texts is cut into words at the places that no piece of the model
-spans.  Each distinct word is encoded once.  All of them lie end to end in flat
-arrays of symbols; every round finds the best pair of each word, merges it, and
-drops the words in which no pair is left.
+spans.  Each distinct word is encoded once.  Words are cut further between any
+two characters that stand side by side in no piece: no merge can cross such a
+place, so that long runs without a blank fall into short parts.  All parts lie
+end to end in flat arrays of symbols; every round finds the best pair of each part, merges it, and
+drops the parts in which no pair is left.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ class PieceModel:
     merged: np.ndarray  # the symbol that a pair becomes
     ranks: np.ndarray  # its rank; the smallest merges first
     hasty: np.ndarray  # symbol -> whether it can merge on before another pair of its own rank
+    neighbours: np.ndarray  # sorted pairs of characters that stand side by side in some piece
     byte_ids: np.ndarray
     known: int  # symbols from here on are characters without a piece of their own
     end: int
@@ -83,6 +86,7 @@ def load_model(path: str) -> PieceModel:
                 slot = (slot + 1) % len(keys)
             keys[slot], merged[slot], ranks[slot] = key, i, rank[i]
 
+    beside = sorted({(symbols[a] << 20) + symbols[b] for p in pieces for a, b in zip(p, p[1:])})
     byte_ids = np.zeros(256, np.int64)
     texts = [b""] * n
     for i in range(n):
@@ -94,7 +98,7 @@ def load_model(path: str) -> PieceModel:
         elif not source.is_control(i):
             texts[i] = source.id_to_piece(i).replace(SPACE, " ").encode()
     breaks = "".join(c for c in _BREAKS if not any(c in p for p in pieces))
-    return PieceModel(char_ids, keys, merged, ranks, hasty, byte_ids, n, source.eos_id(), texts, breaks)
+    return PieceModel(char_ids, keys, merged, ranks, hasty, np.array(beside), byte_ids, n, source.eos_id(), texts, breaks)
 
 
 def _slot(keys: np.ndarray) -> np.ndarray:
@@ -120,7 +124,12 @@ def encode_words(model: PieceModel, words: list[str]) -> tuple[np.ndarray, np.nd
     symbols = model.char_ids[codes]
     # Characters that no piece holds are carried as negative code points.
     symbols = np.where(symbols < 0, -codes - 1, symbols)
-    word = np.repeat(np.arange(len(words)), lengths)
+    owner = np.repeat(np.arange(len(words)), lengths)
+    apart = np.ones(len(symbols), bool)
+    both = (symbols[:-1] << 20) + symbols[1:]
+    place = np.minimum(np.searchsorted(model.neighbours, both), len(model.neighbours) - 1)
+    apart[1:] = (owner[1:] != owner[:-1]) | (symbols[:-1] < 0) | (symbols[1:] < 0) | (model.neighbours[place] != both)
+    word, owner = np.cumsum(apart) - 1, owner[apart]
     same = np.append(word[1:] == word[:-1], False) if len(word) else np.zeros(0, bool)
     slots = np.where(same, _pairs(model, symbols, np.roll(symbols, -1)), -1) if len(word) else symbols
     ranks = np.where(same, model.ranks[slots], NO_PAIR)
@@ -176,7 +185,7 @@ def encode_words(model: PieceModel, words: list[str]) -> tuple[np.ndarray, np.nd
         at = np.repeat(np.isin(np.arange(len(symbols)), strange), width)
         symbols, word = np.repeat(symbols, width), np.repeat(word, width)
         symbols[at] = model.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
-    return symbols, np.bincount(word, minlength=len(words))
+    return symbols, np.bincount(owner[word], minlength=len(words))
 
 
 def encode_texts(model: PieceModel, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -33,6 +33,14 @@ def test_ids_and_texts_equal_the_library(model_path):
     assert decode_ids(load_model(model_path), ids, counts) == source.decode(expected)
 
 
+def test_very_long_runs_without_a_blank_equal_the_library(model_path):
+    source = sentencepiece.SentencePieceProcessor(model_file=model_path)
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(letters, k=160_000)) for letters in ("abcdefghijklmnopqrstuvwxyz", "abcABC0123+/xyzXYZ")]
+    ids, counts = encode_texts(load_model(model_path), texts)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == source.encode(texts, add_eos=True)
+
+
 def test_encoding_keeps_rows_and_columns(spark, model_path):
     docs = spark.createDataFrame([(1, "a b", "old"), (1, "a b", "old"), (2, None, None)], "doc_id long, text string, ids string")
     got = encode(docs, model_path, decoded="back").collect()

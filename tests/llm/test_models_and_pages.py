@@ -3,11 +3,53 @@
 import random
 
 from bimarts.llm import language, quality
-from bimarts.llm.licences import PHRASES, TEMPLATES, scan_licences, words_of
+from bimarts.llm.licences import PHRASES, TEMPLATES, Automaton, scan_licences, words_of
 from bimarts.llm.quotes import link_quotes
 from bimarts.llm.webpages import main_text, parse
 
 
+def test_notices_are_told_from_their_relatives(spark):
+    gnu = """This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} as
+    published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.
+    It is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the licence for more details."""
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    texts = {
+        "lgpl-2.1": gnu.format("Lesser General Public License", "2.1"),
+        "lgpl-3.0": gnu.format("Lesser General Public License", "3"),
+        "agpl-3.0": gnu.format("Affero General Public License", "3"),
+        "gpl,gpl-2.0": gnu.format("General Public License", "2"),
+        "gpl,gpl-3.0": gnu.format("General Public License", "3"),
+        "gpl": gnu.format("General Public License", "1"),
+        "cc-by-4.0": cc.format(""),
+        "cc-by-nc-4.0": cc.format("-NonCommercial"),
+        "cc-by-nc-sa-4.0": cc.format("-NonCommercial-ShareAlike"),
+        "cc-by-nd-4.0": cc.format("-NoDerivatives"),
+        "": "Creative Commons Attribution-NonCommercial 4.0",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in scan_licences(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts)
+
+
+def test_matched_runs_equal_trying_all_of_them():
+    rng = random.Random(8)
+    for _ in range(200):
+        templates = [rng.choices(range(4), k=rng.randint(3, 12)) for _ in range(3)]
+        text = rng.choices(range(5), k=30)
+
+        def stands(run):
+            return {t: i + len(run) for t, own in enumerate(templates) for i in range(len(own), -1, -1) if own[i : i + len(run)] == run}
+
+        want = []
+        for end in range(3, 31):
+            start = min((a for a in range(end) if stands(text[a:end])), default=end)
+            if end - start >= 3 and (end == 30 or not stands(text[start : end + 1])):
+                want.append((start, end - start, stands(text[start:end])))
+        automaton = Automaton(templates, [])
+        assert [(a, n, automaton.ends[state]) for a, n, state in automaton.stream(text, 3)[1]] == want
+
+
 def test_licence_phrases_and_notices(spark):
     texts = {
         1: "Under the MIT License. mit  license; CC-BY",
