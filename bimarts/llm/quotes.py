@@ -1,29 +1,84 @@
 """Replies linked by what they quote, and conversations without the quotes.
 
 Each line of a message has a quote level, the number of its leading ``>``
-marks.  Lines without one are the message's own.  A quoted line is looked up,
-by a hash of its normalised text, among the own lines of its conversation: the
-message in which it first stood is the original.  A message replies to the
-latest original that it quotes at the first level.
+marks.  Lines without one are the message's own.  Neighbouring lines of one
+level form a passage.  Passages are compared by hashes of short runs of words,
+whatever their case, punctuation and line breaks, so that a quote is found
+although a mail program wrapped it anew or someone shortened it.  The original
+of a passage is the earlier message that most of its runs stood in last, and a
+message replies to the latest original that it quotes at the first level.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bimarts.llm.text import stored
+from bimarts.llm.text import WORD_BYTES, find_words, hash_windows, hash_words, stored, text_chunks, within
 
-_MARKS = r"^((?:[ \t]*>)+)[ \t]?"
+# Words of a run.  A passage or line of fewer words is compared whole.
+RUN = 5
+_MARKS = re.compile(r"((?:[ \t]*>)+)[ \t]?")
 # The line that mail programs put above a quote.
-_ATTRIBUTION = r"^On .{1,200} wrote:\s*$"
+_ATTRIBUTION = re.compile(r"On .{1,200} wrote:\s*")
 _KEY = ["conv_id", "turn"]
 
 
-def _normal(line: Column) -> Column:
-    """The hash of a line that re-spacing and a change of case leave alone; NULL for a blank one."""
-    words = F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
-    return F.when(words != "", F.xxhash64(words))
+def parse(text: str) -> tuple[str, list[tuple[int, str]]]:
+    """A message's own text, and its quoted passages with their levels."""
+    own, passages, before = [], [], 0
+    for line in text.replace("\r\n", "\n").split("\n"):
+        marks = _MARKS.match(line)
+        level = marks.group(1).count(">") if marks else 0
+        if not level:
+            own += [] if _ATTRIBUTION.fullmatch(line) else [line]
+        elif level == before:
+            passages[-1][1].append(line[marks.end() :])
+        else:
+            passages.append((level, [line[marks.end() :]]))
+        before = level
+    return "\n".join(own).strip("\n"), [(level, " ".join(lines)) for level, lines in passages if any(x.strip() for x in lines)]
+
+
+def run_hashes(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of RUN words, or of all words if there are fewer, and the piece that each is from."""
+    data, starts, ends, counts = find_words([p.lower().encode() for p in pieces], WORD_BYTES)
+    words, piece = hash_words(data, starts, ends), np.repeat(np.arange(len(pieces)), counts)
+    begins = np.cumsum(counts) - counts
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for length in range(1, RUN + 1):
+        at = np.flatnonzero(within(counts, RUN)) if length == RUN else begins[counts == length]
+        found.append((hash_windows(words, length)[at] if len(at) else found[0][0], piece[at]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _parse_messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk, texts in text_chunks(batches):
+        there = chunk.column("text").is_valid().to_pylist()
+        parsed = [parse(t.decode()) for t in texts]
+        said, quoted = [set() for _ in texts], [[] for _ in texts]
+        # Short lines of a message are compared whole, too: they are what short quotes repeat.
+        own = [(i, piece) for i, (text, _) in enumerate(parsed) for piece in {text, *text.split("\n")}]
+        for value, piece in zip(*(x.tolist() for x in run_hashes([p for _, p in own]))):
+            said[own[piece][0]].add(value)
+        passages = [(i, n, level, text) for i, (_, found) in enumerate(parsed) for n, (level, text) in enumerate(found)]
+        for value, piece in sorted(set(zip(*(x.tolist() for x in run_hashes([p[3] for p in passages]))))):
+            i, n, level, _ = passages[piece]
+            quoted[i].append({"passage": n, "level": level, "run": value - (1 << 63)})
+        kinds = pa.struct([("passage", pa.int32()), ("level", pa.int32()), ("run", pa.int64())])
+        columns = {
+            "text": pa.array([text if known else None for known, (text, _) in zip(there, parsed)], pa.string()),
+            "n_quoted": pa.array([len(found) for _, found in parsed], pa.int32()),
+            "said": pa.array([sorted(v - (1 << 63) for v in values) for values in said], pa.list_(pa.int64())),
+            "quoted": pa.array(quoted, pa.list_(kinds)),
+        }
+        kept = [chunk.column(c) for c in (*_KEY, "role")]
+        yield pa.RecordBatch.from_arrays([*kept, *columns.values()], [*_KEY, "role", *columns])
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:
@@ -33,38 +88,28 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     the quotes cut out of ``text``, and ``reply_to`` (the turn replied to, NULL
     for a message that quotes nothing known), ``thread`` (the turn at the top
     of its chain of replies), ``depth`` (replies above it), ``n_quoted`` and
-    ``n_linked`` (quoted lines, and those whose original was found).  Sorted by
+    ``n_linked`` (quoted passages, and those whose original was found).  Sorted by
     ``thread`` and ``turn``, every message follows the one it replies to.
 
     A NULL text stays NULL.  Messages without a turn or conversation start
     their own threads.  Repeated rows stay repeated; rows that share turn and
     conversation count as one message in the links.
     """
-    lines = F.transform(
-        F.split("text", "\r?\n"),
-        lambda x: F.struct(
-            F.length(F.regexp_replace(F.regexp_extract(x, _MARKS, 1), "[^>]", "")).alias("level"),
-            F.regexp_replace(x, _MARKS, "").alias("line"),
-        ),
-    )
-    own = F.filter("lines", lambda x: (x["level"] == 0) & ~x["line"].rlike(_ATTRIBUTION))
-    parsed = messages.select(*_KEY, "role", lines.alias("lines")).select(
-        *_KEY,
-        "role",
-        F.trim(F.array_join(F.transform(own, lambda x: x["line"]), "\n"), F.lit("\n")).alias("text"),
-        F.array_distinct(F.transform(own, lambda x: _normal(x["line"]))).alias("said"),
-        F.filter("lines", lambda x: (x["level"] > 0) & (F.trim(x["line"]) != "")).alias("quoted"),
-    )
-    parsed = stored(parsed, "parsed-messages")
+    rows = messages.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
+    kinds = "text string, n_quoted int, said array<long>, quoted array<struct<passage: int, level: int, run: long>>"
+    parsed = stored(rows.mapInArrow(_parse_messages, f"conv_id long, turn long, role string, {kinds}"), "parsed-messages")
 
-    said = parsed.select(*_KEY, F.explode("said").alias("line")).filter("line is not null")
-    first = said.groupBy("conv_id", "line").agg(F.min("turn").alias("original"))
-    quoted = parsed.select(*_KEY, F.explode("quoted").alias("q")).select(
-        *_KEY, F.col("q.level").alias("level"), _normal(F.col("q.line")).alias("line")
-    )
-    found = quoted.join(first, ["conv_id", "line"]).filter(F.col("original") < F.col("turn"))
+    named = parsed.filter("conv_id is not null and turn is not null")
+    said = named.select(*_KEY, F.explode("said").alias("run")).withColumn("original", F.col("turn"))
+    quoted = named.select(*_KEY, F.explode("quoted").alias("q")).select(*_KEY, "q.*")
+    # Going through the messages in order, each quoted run sees the message that said it last.
+    before = Window.partitionBy("conv_id", "run").orderBy("turn", F.col("original").isNotNull())
+    both = said.unionByName(quoted, allowMissingColumns=True).withColumn("original", F.last("original", True).over(before))
+    runs = both.filter("passage is not null and original is not null")
+    votes = runs.groupBy(*_KEY, "passage", "level", "original").count()
+    found = votes.groupBy(*_KEY, "passage", "level").agg(F.max(F.struct("count", "original")).alias("best"))
     links = found.groupBy(_KEY).agg(
-        F.max(F.when(F.col("level") == 1, F.col("original"))).alias("reply_to"), F.count("*").alias("n_linked")
+        F.max(F.when(F.col("level") == 1, F.col("best.original"))).alias("reply_to"), F.countDistinct("passage").alias("n_linked")
     )
     threads = _threads(links.filter("reply_to is not null").select(*_KEY, "reply_to"))
     return (
@@ -77,7 +122,7 @@ def link_quotes(messages: DataFrame) -> DataFrame:
             "reply_to",
             F.coalesce("thread", "turn").alias("thread"),
             F.coalesce("depth", F.lit(0)).alias("depth"),
-            F.greatest(F.size("quoted"), F.lit(0)).alias("n_quoted"),
+            "n_quoted",
             F.coalesce("n_linked", F.lit(0)).alias("n_linked"),
         )
     )

@@ -140,9 +140,27 @@ def test_replies_are_linked_through_their_quotes(spark):
     by = {(r.conv_id, r.turn): (r.text, r.reply_to, r.thread, r.depth, r.n_quoted, r.n_linked) for r in got}
     assert by == {
         (1, 0): ("Where is the key?\nIt was here.", None, 0, 0, 0, 0),
-        (1, 1): ("Under the mat.", 0, 0, 1, 2, 2),
+        (1, 1): ("Under the mat.", 0, 0, 1, 1, 1),
         (1, 2): ("What?", None, 2, 0, 1, 0),
         (1, 3): ("Thanks.", 1, 0, 2, 2, 2),
         (1, None): (None, None, None, 0, 0, 0),
         (2, 0): ("other talk", None, 0, 0, 1, 0),
     }
+
+
+def test_wrapped_shortened_and_short_quotes_find_the_latest_original(spark):
+    # Mails made up for this test.
+    plan = "We could meet at the old station on Friday evening and walk to the river from there."
+    rows = [
+        (1, 0, "a", plan), (1, 1, "b", "Thanks."), (1, 2, "c", "Something else.\nThanks."),
+        (1, 3, "a", "> We could meet at the old station on Friday\n> evening and walk to the river\n> from there.\nYes."),
+        (1, 4, "b", "> thanks\nYou are welcome."), (1, 5, "c", "> [...] on Friday evening and walk to the river [...]\nToo far."),
+        (1, 6, "a", "Thanks."), (1, 7, "b", "> Too far.\n>> walk to the river from there\n> Thanks.\nWell."),
+    ]
+    rows += [(2, i, "x", "Ok." if i % 2 else "> Ok.\nGo on.") for i in range(300)]
+    got = link_quotes(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(3)).collect()
+    first = {r.turn: (r.reply_to, r.n_quoted, r.n_linked) for r in got if r.conv_id == 1}
+    assert first == {
+        0: (None, 0, 0), 1: (None, 0, 0), 2: (None, 0, 0), 3: (0, 1, 1), 4: (2, 1, 1), 5: (0, 1, 1), 6: (None, 0, 0), 7: (6, 3, 3),
+    }
+    assert all(r.reply_to == (r.turn - 1 if r.turn % 2 == 0 and r.turn else None) for r in got if r.conv_id == 2)
