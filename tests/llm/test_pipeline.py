@@ -36,6 +36,15 @@ def test_stages_take_repeated_unnamed_and_missing_rows(spark, folder):
         assert stage(spark, given.limit(0), folder).count() == 0
 
 
+def test_columns_named_like_those_of_a_stage_keep_their_values(spark, folder):
+    names = ["row_key", "p_top", "expected_grade", "n_words", "n_removed", "a.b", "_others"]
+    given = spark.read.parquet(f"{folder}/documents.parquet").filter("doc_id < 40").select("doc_id", "text", *[F.lit(n).alias(n) for n in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, given, folder)
+        assert got.columns == given.columns
+        assert {tuple(r[2:]) for r in got.collect()} == {tuple(names)}
+
+
 def test_rows_with_repeated_or_missing_ids_are_judged_by_their_texts(spark, folder):
     item = spark.read.parquet(f"{folder}/benchmark.parquet").filter("length(text) > 100").first().text
     texts = ["one fine day the miller left his house for good", "prices of copper fell again in the second quarter"]
