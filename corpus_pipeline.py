@@ -22,15 +22,26 @@ from bimarts.llm.simhash import near_duplicates
 from bimarts.llm.text import stored
 
 
+def apart(docs: DataFrame) -> DataFrame:
+    """The documents with all columns but id and text packed into one, so that none can clash with those of a stage."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("_others"))
+
+
+def restored(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, from rows that ``apart`` packed."""
+    return kept.select([F.col(c) if c in ("doc_id", "text") else F.col(f"_others.`{c}`").alias(c) for c in docs.columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely good than toxic or of low quality."""
     model = quality.fit(docs, grades(spark, sf_dir))
-    return quality.rate(docs, model).filter("p_top >= 0.5").select(docs.columns)
+    return restored(quality.rate(apart(docs), model).filter("p_top >= 0.5"), docs)
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
     """The documents with a ``row_key``, which only rows of the same id and text share."""
-    return docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    return apart(docs).withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,16 +55,16 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     copies = stored(rows.join(chosen, "row_key", "left_anti").select("row_key"), "copies")
     repeated = stored(rows.filter("times > 1").join(chosen, "row_key", "left_semi").select("row_key"), "repeated-rows")
     kept = keyed.join(copies, "row_key", "left_anti")
-    once = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
-    return kept.join(repeated, "row_key", "left_anti").union(once).select(docs.columns)
+    once = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key", "doc_id", "text"])
+    return restored(kept.join(repeated, "row_key", "left_anti").union(once), docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of 35 or more words that occur more than once."""
-    kept = drop_repeats(docs, window=35)
+    kept = restored(drop_repeats(apart(docs), window=35), docs)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(docs.columns)
+    return kept
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +72,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     keyed = with_row_key(docs)
     found = find_leaks(keyed.select(F.col("row_key").alias("doc_id"), "text"), read(spark, sf_dir, "benchmark"))
     leaks = stored(found.select(F.col("doc_id").alias("row_key")).distinct(), "leaking-documents")
-    return keyed.join(leaks, "row_key", "left_anti").select(docs.columns)
+    return restored(keyed.join(leaks, "row_key", "left_anti"), docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
