@@ -64,7 +64,7 @@ def feature_buckets(texts: list[bytes], longest: int, buckets: int) -> tuple[np.
     # The words again, each followed by one space, so that a run of words is one piece of bytes.
     places = np.cumsum(lengths + 1) - lengths - 1
     spaced = np.full(int((lengths + 1).sum()), 0x20, np.uint8)
-    spaced[np.arange(lengths.sum()) + np.repeat(np.arange(len(lengths)), lengths)] = data[: len(data)][WORD_BYTES[data]]
+    spaced[np.arange(lengths.sum()) + np.repeat(np.arange(len(lengths)), lengths)] = data[WORD_BYTES[data]]
     left = np.repeat(np.cumsum(words), words) - np.arange(len(starts))
     first, last = [], []
     for run in range(1, longest + 1):
