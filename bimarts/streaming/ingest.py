@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bimarts.operators import loads, quality
 from bimarts.sources.store import AppendLog, VersionedTable, reliable_checkpoint
