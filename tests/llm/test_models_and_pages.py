@@ -1,11 +1,13 @@
 """Licence scans, language and quality models, page text and reply links on small made-up inputs."""
 
 import random
+import time
+from collections import Counter
 
 from bimarts.llm import language, quality
 from bimarts.llm.licences import PHRASES, TEMPLATES, Automaton, scan_licences, words_of
 from bimarts.llm.quotes import link_quotes
-from bimarts.llm.webpages import main_text, parse
+from bimarts.llm.webpages import main_text, parse, settle
 
 
 def test_notices_are_told_from_their_relatives(spark):
@@ -123,7 +125,37 @@ def test_names_of_what_surrounds_a_page_do_not_empty_it():
     for outer in around:
         for body, text in ((story, ["Title", "Story"]), ("<p>A story without an article element</p>", ["A story without an article element"])):
             page = parse("<body>" + outer.format(body + side) + "<form>Search</form></body>")
-            assert [block for block, _ in page.blocks] == text
+            assert settle(page, set()) == text
+
+
+def test_only_whole_names_mark_text_that_is_not_the_page_s_own():
+    kept = "<p class='text-navy'>One</p><div id='related-work'>two</div><div class='notice-of-motion'>thr<img src='x'>ee</div>"
+    gone = "<div class='user-responses'>Great!</div><div class='ad-slot-3'>Buy</div><ol class='comments'><article>I agree</article></ol>"
+    for page in (f"<article>{kept}{gone}</article>", f"<article>{kept}</article>{gone}", kept + "<div class='comments'>" + "Long comment. " * 50 + "</div>"):
+        assert settle(parse(page), set()) == ["One", "two", "three"]
+
+
+def test_deeply_nested_pages_parse_in_linear_time():
+    n = 50_000
+    began = time.process_time()
+    assert settle(parse("<div>" * n + "x" + "</div>" * n), set()) == ["x"]
+    assert settle(parse("<div class='ad'>" * n + "x</i>" * n), set()) == []
+    assert time.process_time() - began < 20
+
+
+def test_boxes_are_deleted_by_the_pages_of_their_host_that_hold_them(spark):
+    rng = random.Random(4)
+    boxes = [f"<div><b>Box {i}</b><p>of the site</p></div>" for i in range(12)]
+    pages = [(i, f"http://{rng.choice('ab')}.org/{i}", rng.sample(range(12), rng.randint(0, 5))) for i in range(150)]
+    rows = [(i, url, "<body>" + "".join(boxes[b] for b in own) + f"<form><p>Story {i}</p></form></body>") for i, url, own in pages]
+    times = Counter((url[7], b) for _, url, own in pages for b in own)
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), many=16).collect()}
+    assert 0 < sum(n >= 16 for n in times.values()) < len(times)
+    for i, url, own in pages:
+        # "of the site" is in every box, so it goes wherever it stands; a form is the page's own if it has half of what is left.
+        left = [f"Box {b}" for b in own if times[url[7], b] < 16]
+        story = [f"Story {i}"] if 2 * len(f"Story{i}") >= len("".join(left + [f"Story {i}"]).replace(" ", "")) else []
+        assert got[i] == " ".join(left + story)
 
 
 def test_replies_are_linked_through_their_quotes(spark):
