@@ -62,6 +62,14 @@ def test_top_k_equals_sorting_all_scores(spark):
     assert got == sorted(expected)
 
 
+def test_top_k_finds_vectors_behind_many_copies_and_repeated_ids(spark):
+    # Row 0 is repeated more often than there are places; the ones behind it must still be found.
+    rows = [(0, [3.0, 4.0])] * 30 + [(i, [3.0, 4.0]) for i in range(1, 40)] + [(90, [3.0, 3.0])] * 3 + [(100, [-1.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>").coalesce(1)
+    got = sorted(tuple(r) for r in top_k(vectors, F.col("vec_id") % 100 == 0, 5).collect())
+    assert got == [(0, n, n, 25) for n in range(1, 6)] + [(100, n, 0, -3) for n in range(1, 6)]
+
+
 def test_top_k_job_leaves_out_vectors_that_are_not_finite(spark, tmp_path):
     odd = [(50, [float("nan"), 1.0]), (51, [float("inf"), 1.0]), (52, [1.0, float("-inf")]), (53, [None, 1.0]), (54, None)]
     rows = [(0, [1.0, 0.5]), (1, [0.5, 0.5]), (2, [-1.0, 0.25])] + odd
