@@ -111,6 +111,7 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     links = found.groupBy(_KEY).agg(
         F.max(F.when(F.col("level") == 1, F.col("best.original"))).alias("reply_to"), F.countDistinct("passage").alias("n_linked")
     )
+    links = stored(links, "quote-links")
     threads = _threads(links.filter("reply_to is not null").select(*_KEY, "reply_to"))
     return (
         parsed.join(links, _KEY, "left")
