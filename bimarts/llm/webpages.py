@@ -16,7 +16,9 @@ count, so "related-work" and "text-navy" are no reason to delete anything.
 
 from __future__ import annotations
 
+import json
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -227,38 +229,34 @@ def main_text(pages: DataFrame, many: int = 20, share: float = 0.01) -> DataFram
     pages; a repeated ``page_id`` loses the templates found on any of its rows.
     """
     rows = pages.selectExpr("cast(page_id as long) as page_id", "cast(url as string) as url", "cast(html as string) as html")
-    parsed = stored(rows.mapInArrow(_parser, f"page_id long, url string, {_PARSED}"), "parsed-pages")
+    parsed = stored(rows.mapInArrow(_parser, "page_id long, url string, subtrees array<long>, packed binary"), "parsed-pages")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit("")).alias("host")
-    seen = parsed.select("page_id", host, F.explode(F.array_distinct("pieces.subtree")).alias("subtree")).filter("subtree is not null")
+    seen = parsed.select("page_id", host, F.explode("subtrees").alias("subtree"))
     shared = seen.groupBy("host", "subtree").agg(F.count("*").alias("times")).filter(F.col("times") >= many)
     pages_of = parsed.groupBy(host).agg(F.count("*").alias("pages"))
     templates = shared.join(pages_of, "host").filter(F.col("times") >= share * F.col("pages")).select("host", "subtree")
 
     templates = stored(templates, "site-templates")
     deleted = seen.join(templates, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("templates"))
-    return parsed.join(deleted, "page_id", "left").mapInArrow(_settler, "page_id long, url string, text string")
-
-
-_PARSED = (
-    "pieces array<struct<line: int, mark: int, text: string, subtree: long>>, "
-    "marks array<struct<above: int, kind: string, article: boolean>>, free_article boolean"
-)
-_TYPES = {
-    "pieces": pa.list_(pa.struct([("line", pa.int32()), ("mark", pa.int32()), ("text", pa.string()), ("subtree", pa.int64())])),
-    "marks": pa.list_(pa.struct([("above", pa.int32()), ("kind", pa.string()), ("article", pa.bool_())])),
-    "free_article": pa.bool_(),
-}
+    # Written down, the list has a known size: Spark broadcasts it while it is small, and the pages stay in place.
+    deleted = stored(deleted, "deleted-subtrees")
+    return parsed.drop("subtrees").join(deleted, "page_id", "left").mapInArrow(_settler, "page_id long, url string, text string")
 
 
 def _parser(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk, sources in text_chunks(batches, "html"):
         found = [parse(s.decode()) for s in sources]
-        columns = [pa.array([page[c] for page in found], kind) for c, kind in _TYPES.items()]
-        yield pa.RecordBatch.from_arrays([chunk.column("page_id"), chunk.column("url"), *columns], ["page_id", "url", *_TYPES])
+        subtrees = [sorted({p["subtree"] for p in page["pieces"]} - {None}) for page in found]
+        # Parsed pages may have to move to where their templates are, so they travel compressed.
+        packed = [zlib.compress(json.dumps(page, ensure_ascii=False, separators=(",", ":")).encode(), 1) for page in found]
+        columns = [chunk.column("page_id"), chunk.column("url"), pa.array(subtrees, pa.list_(pa.int64())), pa.array(packed, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "subtrees", "packed"])
 
 
 def _settler(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = batch.select([*_TYPES, "templates"]).to_pylist()
-        texts = pa.array([" ".join(settle(page, set(page["templates"] or ()))) for page in found], pa.string())
-        yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), texts], ["page_id", "url", "text"])
+        found = zip(batch.column("packed"), batch.column("templates").to_pylist())
+        texts = [" ".join(settle(json.loads(zlib.decompress(packed.as_py())), set(templates or ()))) for packed, templates in found]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"]
+        )
