@@ -28,8 +28,6 @@ PART_QUERIES = 4096
 PART_VECTORS = 1 << 18
 # Numbers held at a time while a chunk of vectors is compared or turned.
 CHUNK_NUMBERS = 1 << 21
-# With this many vectors and more, buckets are split by a second axis.
-LARGE = 1 << 24
 # A second axis is looked for among so many that a query points to most.
 NEAR_AXES = 64
 
@@ -140,7 +138,7 @@ def nearest(
     recall: float = 0.95,
     tables: int = 4,
     sample: int = 256,
-    axes: int | None = None,
+    axes: int = 1,
     key: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
@@ -150,8 +148,9 @@ def nearest(
     themselves.  Returns ``query_id``, ``rank`` (from 1), the found id as ``vec_id``
     and ``score``, the exact cosine in double precision; equal scores rank by the
     smaller id.  ``recall`` is the share of true neighbours to find, measured on
-    ``sample`` vectors.  ``axes`` (1 or 2) sets how finely the buckets are split;
-    by default that depends on the number of vectors.
+    ``sample`` vectors.  ``axes`` (1 or 2) sets how finely the buckets are split:
+    two suit many millions of vectors in clusters.  Tables of every size are searched
+    in the same way unless the caller asks for another.
 
     A vector that is NULL, all zero, or has a NULL or non-finite component takes
     no part, nor does a row without an id.  Vectors of different lengths are not
@@ -164,7 +163,6 @@ def nearest(
         F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), F.size(vector).alias("dims"),
         F.coalesce(is_query, F.lit(False)).alias("is_query"),
     )
-    axes = axes or (1 if rows.count() < LARGE else 2)
     plan = _measure(rows, k, recall, tables, sample, axes)
     plan["queries"] = _visited(rows, plan)
     shared = rows.sparkSession.sparkContext.broadcast(plan)

@@ -189,6 +189,18 @@ def test_nearest_vectors_are_found_with_exact_scores(spark, axes):
     assert [i for i, _ in got[300]] == [301, 302, 303, 304, 305]
 
 
+def test_the_number_of_vectors_does_not_change_how_they_are_searched(spark, monkeypatch):
+    points = np.random.default_rng(5).normal(size=(600, 16)).astype(np.float32)
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+
+    def found():
+        return sorted(map(tuple, nearest(table, F.col("vec_id") % 5 == 0, recall=0.6).collect()))
+
+    expected = found()
+    monkeypatch.setattr(type(table), "count", lambda self: 1 << 40)  # a table that claims to be huge
+    assert found() == expected
+
+
 def test_few_vectors_find_all_others(spark):
     rows = [(i * 50, [float(i), 1.0, -1.0]) for i in range(4)]
     got = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0)
