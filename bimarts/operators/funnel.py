@@ -112,12 +112,15 @@ def funnel_steps(counts: DataFrame, key: str) -> DataFrame:
     return counts.select(key, F.inline(F.array(*structs)))
 
 
+def funnel_counts(users: DataFrame, enrollments: DataFrame, sources: DataFrame) -> DataFrame:
+    """The four counts per source name and, where ``overall`` is true, over everyone."""
+    by_source = funnel_counts_by_source(users, enrollments, sources).withColumn("overall", F.lit(False))
+    return by_source.unionByName(funnel_counts_overall(users, enrollments).withColumn("overall", F.lit(True)))
+
+
 def funnel(users: DataFrame, enrollments: DataFrame, sources: DataFrame) -> DataFrame:
     """The funnel per source name plus the overall row group."""
-    counts = funnel_counts_by_source(users, enrollments, sources).unionByName(
-        funnel_counts_overall(users, enrollments)
-    )
-    return funnel_steps(counts, "source")
+    return funnel_steps(funnel_counts(users, enrollments, sources), "source")
 
 
 def funnel_by_city(users: DataFrame, enrollments: DataFrame) -> DataFrame:

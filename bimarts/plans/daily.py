@@ -25,6 +25,7 @@ from bimarts.operators import payments as payment_ops
 from bimarts.operators import registration as registration_ops
 from bimarts.operators import retention as retention_ops
 from bimarts.plans import ingest, marts
+from bimarts.plans.user_counts import ChangedUsers, UserCounts
 from bimarts.sources.store import Store
 
 REGISTRATION = "registration"
@@ -90,24 +91,31 @@ def replay_days(store: Store, days: list[dt.date]) -> None:
     A day that the ingest guard blocks changes no mart.  After a loaded day,
     registrations and payments are loaded from their marks; the funnel is
     rebuilt only if registrations had a new day, retention only if payments
-    had.  Refreshed marts are published at once.
+    had.  Both are rebuilt from counts that the first refresh takes from all
+    rows, and later ones move on by the users with new rows.  Refreshed marts
+    are published at once.
     """
     courses, sources, calendar = store.dim("courses"), store.dim("sources"), store.dim("calendar")
     tables = mart_tables(store)
+    changed = ChangedUsers(store)
+    stages = UserCounts(changed, lambda u, e: funnel_ops.funnel_counts(u, e, sources), ["overall", "source"])
+    cohorts = UserCounts(changed, retention_ops.cohort_counts, ["cohort_week", "week_number"])
     for day in days:
         if not ingest.run_ingest_day(store, store.dim("incoming_users"), store.dim("incoming_enrollments"), day)[0]:
             continue
+        stages.add(day.isoformat())
+        cohorts.add(day.isoformat())
         users, enrollments = store.raw("users"), store.raw("enrollments")
         mart, serving = tables[REGISTRATION]
         if loads.first_new_date(users, "registered_at", loads.high_water_mark(mart.read(), "date")) is not None:
             marts.publish_window(marts.registration_incremental(mart, users), serving, day)
             mart, serving = tables[FUNNEL]
-            marts.publish_funnel(marts.funnel_refresh(mart, users, enrollments, sources), serving)
+            marts.publish_funnel(mart.write(funnel_ops.funnel_steps(stages.refresh(), "source")), serving)
         mart, serving = tables[PAYMENTS]
         if loads.first_new_date(enrollments, "enrolled_at", loads.high_water_mark(mart.read(), "date")) is not None:
             marts.publish_window(marts.payments_incremental(mart, enrollments, courses, calendar, day), serving, day)
             mart, serving = tables[RETENTION]
-            marts.publish_retention(marts.retention_refresh(mart, users, enrollments, calendar), serving)
+            marts.publish_retention(mart.write(retention_ops.matrix_of_counts(cohorts.refresh(), calendar)), serving)
 
 
 def compare_with_rebuild(store: Store, last: dt.date) -> DataFrame:

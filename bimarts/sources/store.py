@@ -204,6 +204,11 @@ class AppendLog:
             return empty_frame(self.spark, full)
         return self.spark.read.schema(full).parquet(self.path)
 
+    def batches(self) -> set[str]:
+        """The labels under which rows were appended."""
+        names = _child_dirs(self.spark, self.path)
+        return {name.removeprefix("batch=") for name in names if name.startswith("batch=")}
+
     def append(self, df: DataFrame, batch: str) -> None:
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
         (

@@ -281,3 +281,19 @@ def test_replayed_days_match_a_rebuild_but_for_rows_lost_from_a_loaded_day(spark
     kept = mart.write(mart.read().where(F.col("date") != D(2025, 4, 10)))
     found = daily.compare_with_rebuild(store, D(2025, 4, 11)).first()
     assert (found.mart_rows, found.missing_rows, found.extra_rows) == (kept.count(), 1, 0)
+
+
+def test_replayed_days_count_only_changed_users_again(spark, store, monkeypatch):
+    counted = []
+    whole = daily.funnel_ops.funnel_counts_by_source
+
+    def noted(users, enrollments, sources):
+        counted.append(users.count())
+        return whole(users, enrollments, sources)
+
+    monkeypatch.setattr(daily.funnel_ops, "funnel_counts_by_source", noted)
+    daily.replay_days(store, [D(2025, 4, 10), D(2025, 4, 11)])
+    # All users once; then those with new rows, before and after the second day.
+    assert len(counted) == 3 and max(counted[1:]) < counted[0]
+    found = daily.compare_with_rebuild(store, D(2025, 4, 11)).collect()
+    assert all(r.missing_rows == r.extra_rows == 0 for r in found)
