@@ -11,6 +11,7 @@ drops the parts in which no pair is left.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ NO_PAIR = np.int64(1 << 40)
 _SLOTS = 18
 # Larger chunks repeat more words, which are then encoded once.
 ENCODED_BYTES = 6 << 20
+# Words are merged so many characters at a time: a round holds a dozen arrays over all of them.
+MERGED_CHARS = 1 << 18
 # Blanks that may part words; a model whose pieces contain them keeps them inside.
 _BREAKS = "\n\t\r"
 
@@ -178,7 +181,8 @@ def encode_words(model: PieceModel, words: list[str]) -> tuple[np.ndarray, np.nd
     symbols, word = symbols[order], word[order]
     strange = np.flatnonzero((symbols < 0) | (symbols >= model.known))
     if len(strange):
-        lone = {i: chr(c) for c, i in enumerate(model.char_ids.tolist()) if i >= model.known} if (symbols >= model.known).any() else {}
+        pieceless = np.flatnonzero(model.char_ids >= model.known)
+        lone = dict(zip(model.char_ids[pieceless].tolist(), map(chr, pieceless.tolist())))
         spelled = [(chr(-s - 1) if s < 0 else lone[s]).encode() for s in symbols[strange].tolist()]
         width = np.ones(len(symbols), np.int64)
         width[strange] = [len(b) for b in spelled]
@@ -188,35 +192,44 @@ def encode_words(model: PieceModel, words: list[str]) -> tuple[np.ndarray, np.nd
     return symbols, np.bincount(owner[word], minlength=len(words))
 
 
+def word_blocks(words: list[str], size: int) -> Iterator[list[str]]:
+    """Cut a list of words into lists of about ``size`` characters; a longer word adds its own length."""
+    block = np.cumsum([len(w) for w in words]) // size
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(words)]
+    return (words[a:b] for a, b in zip(cuts, cuts[1:]))
+
+
 def encode_texts(model: PieceModel, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, each with the end id, and how many each text has."""
     breaks = model.breaks
     split = re.compile(rf" *[^ {breaks}]+|[{breaks}]+| +" if breaks else r" *[^ ]+| +").findall
     codes: dict[str, int] = {"": 0}
-    words, counts = [], []
+    words, counts = array("i"), []
     for t in texts:
         own = split(" " + t.replace(SPACE, " ")) if t else []
-        words += [codes.setdefault(w, len(codes)) for w in own]
+        words.extend([codes.setdefault(w, len(codes)) for w in own])
         counts.append(len(own))
-    ids, sizes = encode_words(model, list(codes))
-    ids, sizes = np.append(ids, model.end), np.append(sizes, 1)
-    starts = np.cumsum(sizes) - sizes
+    found, sizes = [], []
+    for block in word_blocks(list(codes), MERGED_CHARS):
+        ids, lengths = encode_words(model, block)
+        found.append(ids.astype(np.int32))
+        sizes.append(lengths)
+    ids, sizes = np.append(np.concatenate(found), np.int32(model.end)), np.append(np.concatenate(sizes), 1)
     ends = np.cumsum(counts)
-    order = np.insert(np.array(words, np.int64), ends, len(codes))
+    order = np.insert(np.array(words, np.int32), ends, len(codes))
     width = sizes[order]
-    flat = np.repeat(starts[order] - (np.cumsum(width) - width), width) + np.arange(width.sum())
-    total = np.concatenate([[0], np.cumsum(width)])[np.concatenate([[0], ends + np.arange(1, len(texts) + 1)])]
-    return ids[flat], np.diff(total)
+    after = np.cumsum(width)
+    # Four bytes count as many ids as a column of lists can hold.
+    flat = np.repeat(((np.cumsum(sizes) - sizes)[order] - after + width).astype(np.int32), width)
+    flat += np.arange(len(flat), dtype=np.int32)
+    return ids[flat], np.diff(after[ends + np.arange(len(texts))], prepend=0)
 
 
 def decode_ids(model: PieceModel, ids: np.ndarray, counts: np.ndarray) -> list[str]:
     """The texts of id sequences that lie end to end."""
-    sizes = np.array([len(t) for t in model.texts])
-    letters = np.frombuffer(b"".join(model.texts), np.uint8)
-    starts, width = np.cumsum(sizes) - sizes, sizes[ids]
-    data = letters[np.repeat(starts[ids] - (np.cumsum(width) - width), width) + np.arange(width.sum())]
-    edges = np.concatenate([[0], np.cumsum(width)])[np.concatenate([[0], np.cumsum(counts)])]
-    texts = (data[a:b].tobytes().decode(errors="replace") for a, b in zip(edges, edges[1:]))
+    ends = np.cumsum(counts).tolist()
+    pieces = model.texts
+    texts = (b"".join([pieces[i] for i in ids[a:b].tolist()]).decode(errors="replace") for a, b in zip([0, *ends], ends))
     return [t[1:] if t[:1] == " " else t for t in texts]
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -41,6 +42,24 @@ def test_very_long_runs_without_a_blank_equal_the_library(model_path):
     assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == source.encode(texts, add_eos=True)
 
 
+def test_encoding_needs_little_memory_beside_the_texts(model_path):
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices("aeinorstlm", k=9)) for _ in range(200)) for _ in range(1500)]
+    model = load_model(model_path)
+    tracemalloc.start()
+    try:
+        ids, counts = encode_texts(model, texts)
+        encoding = tracemalloc.get_traced_memory()[1]
+        tracemalloc.reset_peak()
+        before = tracemalloc.get_traced_memory()[0]
+        assert decode_ids(model, ids, counts) == texts
+        decoding = tracemalloc.get_traced_memory()[1] - before
+    finally:
+        tracemalloc.stop()
+    size = sum(map(len, texts))
+    assert encoding < 30 * size and decoding < 4 * size
+
+
 def test_encoding_keeps_rows_and_columns(spark, model_path):
     docs = spark.createDataFrame([(1, "a b", "old"), (1, "a b", "old"), (2, None, None)], "doc_id long, text string, ids string")
     got = encode(docs, model_path, decoded="back").collect()
